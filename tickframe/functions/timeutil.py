@@ -35,8 +35,9 @@ def interval_micros(interval: str) -> int:
 def window_start(ts: str | Column, interval: str) -> Column:
     """Epoch-aligned start of the tumbling window holding ``ts``."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    step = interval_micros(interval)
-    return F.timestamp_micros(F.floor(F.unix_micros(c) / F.lit(step)).cast("long") * F.lit(step))
+    step = F.lit(interval_micros(interval))
+    micros = F.unix_micros(c)
+    return F.timestamp_micros(micros - F.pmod(micros, step))
 
 
 def as_timestamp(value: str | datetime) -> datetime:
