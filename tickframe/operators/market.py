@@ -73,3 +73,17 @@ def active_symbols_approx(trades: DataFrame, rsd: float = 0.02) -> DataFrame:
     return t.groupBy(window_start("time_exchange", "1 hour").alias("window_start")).agg(
         F.count(F.lit(1)).alias("trades"), F.approx_count_distinct("symbol_id", rsd).alias("active_symbols")
     )
+
+
+def union_trade_feeds(ticks: DataFrame, loaded: DataFrame, as_of) -> DataFrame:
+    """Stored ticks and trades loaded from the raw topic as one frame; duplicates kept."""
+    a = ticks.select(
+        F.col("symbol_id").alias("symbol"),
+        "price",
+        "quantity",
+        F.coalesce(F.col("time_exchange"), ts_lit(as_of)).alias("timestamp"),
+        "sequence",
+        F.lit("ticks").alias("feed"),
+    )
+    b = loaded.select("symbol", "price", "quantity", "timestamp", "sequence", F.lit("raw_topic").alias("feed"))
+    return a.unionByName(b)

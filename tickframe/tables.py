@@ -63,8 +63,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a stream of Parquet files, in file order."""
+    """Read one table as a stream of Parquet files, in file order.
+
+    A table may be a single file or a folder of files; the file source
+    watches a folder, so a single file is picked out of its folder by name.
+    """
+    path = table_path(base_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(base_dir, name))
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
