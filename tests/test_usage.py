@@ -135,3 +135,47 @@ def test_empty_balance_is_unpaid_and_takes_no_slot(spark):
     # 13 credits: one full charge (11), two unpaid calls costing 1 each, then nothing left; with a
     # limit of 4 the empty-balance calls are 402, not 429, because refused charges take no slot.
     assert got == [(200, 11, 2), (402, 1, 1), (402, 1, 0), (402, 0, 0), (402, 0, 0), (402, 0, 0)]
+
+
+def brute_routes(base):
+    req = pd.read_parquet(os.path.join(base, "api_requests.parquet"))
+    req = req[req.connection_id.notna() & req.action.isin(["Subscribe", "Unsubscribe"])].copy()
+    req["us"] = req.timestamp.map(_us)
+    req = req.sort_values(["us", "sequence"], kind="stable")
+    trades = pd.read_parquet(os.path.join(base, "trade_ticks.parquet"))
+    trades = trades[trades.time_exchange.notna()].copy()
+    trades["us"] = trades.time_exchange.map(_us)
+    counts = {}
+    for conn, g in req.groupby("connection_id"):
+        acts = list(g[["us", "action", "symbols"]].itertuples(index=False))
+        # State per symbol: the last action naming it with time <= t.
+        events = {}
+        for us, action, syms in acts:
+            if syms is None:
+                continue
+            for s in syms:
+                events.setdefault(s, []).append((us, action == "Subscribe"))
+        for sym_id, tg in trades.groupby("symbol_id"):
+            keys = {sym_id, sym_id.replace("-", "")}
+            hist = sorted((e for k in keys for e in [(us, on, k) for us, on in events.get(k, [])]), key=lambda x: x[0])
+            if not hist:
+                continue
+            n = 0
+            for t in tg.us.to_numpy():
+                state = {}
+                for us, on, k in hist:
+                    if us > t:
+                        break
+                    state[k] = on
+                if any(state.values()):
+                    n += 1
+            if n:
+                counts[(conn, sym_id)] = n
+    return pd.DataFrame([(c, s, n) for (c, s), n in counts.items()], columns=["connection_id", "symbol_id", "trades"])
+
+
+def test_route_subscriptions_matches_replay(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    expected = brute_routes(base)
+    assert len(expected) > 0
+    assert_same_rows(uj.route_subscriptions(spark, base), expected)

@@ -57,3 +57,9 @@ SELECT r.sequence, r.timestamp, r.endpoint, e.user_id, e.tier_id, e.rate_limit,
        CASE WHEN e.user_id IS NULL THEN 401 WHEN r.endpoint = '/v1/ws/ds' AND NOT e.ds_mode_enabled THEN 403 ELSE 200 END AS status
 FROM api_requests r LEFT JOIN e ON e.key_hash = sha256(r.api_key)
 """
+
+
+def route_subscriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tickframe.operators import subscriptions
+
+    return subscriptions.route_subscriptions(read_table(spark, base_dir, "api_requests"), read_table(spark, base_dir, "trade_ticks"))

@@ -47,7 +47,7 @@ def apply_retention(spark: SparkSession, tables: list[TimeseriesTable], as_of, d
         hconf = spark.sparkContext._jsc.hadoopConfiguration()
         by_name = {t.name: t for t in tables}
         for r in rows:
-            if r["action"] != "drop":
+            if r["action"] != "drop" or r["date"] is None:
                 continue
             table = by_name[r["table_name"]]
             if not is_written_here(table.path):
