@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from tickframe.functions.timeutil import interval_micros, window_start
 from tickframe.operators.chunks import gap_chunks
+from tickframe.session import ship_package
 from tickframe.sources.symbols import bounded_broadcast
 
 # The bootstrap administrator: never limited or charged.
@@ -65,8 +66,13 @@ def entitlements(keys: DataFrame, subscriptions: DataFrame, tiers: DataFrame) ->
     )
 
 
-def resolve_entitlements(requests: DataFrame, keys: DataFrame, subscriptions: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Every request with its user and tier; status 401 unresolved, 403 direct stream without the right, else 200."""
+def resolve_entitlements(
+    requests: DataFrame, keys: DataFrame, subscriptions: DataFrame, tiers: DataFrame, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Every request with its user and tier; status 401 unresolved, 403 direct stream without the right, else 200.
+
+    ``keep`` names extra request columns to carry through.
+    """
     ent = bounded_broadcast(entitlements(keys, subscriptions, tiers))
     r = requests.withColumn("key_hash", F.sha2(F.col("api_key"), 256))
     j = r.join(ent, "key_hash", "left")
@@ -75,7 +81,7 @@ def resolve_entitlements(requests: DataFrame, keys: DataFrame, subscriptions: Da
         .when((F.col("endpoint") == DIRECT_STREAM_ENDPOINT) & ~F.col("ds_mode_enabled"), F.lit(403))
         .otherwise(F.lit(200))
     )
-    return j.select(*RESOLVED_COLUMNS[:-1], status.alias("status"))
+    return j.select(*RESOLVED_COLUMNS[:-1], status.alias("status"), *keep)
 
 
 FOLD_FIELDS = [
@@ -133,6 +139,7 @@ def _limiter(window_us: int):
 
 def _fold_chunks(df: DataFrame, window_us: int) -> DataFrame:
     """Run the limiter over every (user, chunk), in (timestamp, sequence) order."""
+    ship_package(df.sparkSession)
     schema = T.StructType(df.schema.fields + FOLD_FIELDS)
     ordered = df.repartition("user_id", "_chunk").sortWithinPartitions("user_id", "_chunk", "_us", "sequence")
     return ordered.mapInPandas(_limiter(window_us), schema)
@@ -240,6 +247,7 @@ def credit_ledger(resolved: DataFrame, window: str = "1 second") -> DataFrame:
     in_zero = in_zero.withColumn("_slot", F.col("_admitted") & (a < z)).withColumn(
         "_after_zero", ~F.col("_admitted") & (a >= z)
     )
+    ship_package(rows.sparkSession)
     recheck_schema = "user_id string, _chunk bigint, _pos bigint, _throttled boolean"
     recheck = (
         in_zero.select("user_id", "_chunk", "_pos", "_us", "rate_limit", "_slot", "_after_zero")

@@ -17,6 +17,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -63,3 +64,28 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     path = os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for pandas-backed operators).
+
+    The package is zipped once per application into the shared checkpoint
+    folder and added with ``addPyFile``, which distributes it to every
+    executor.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(checkpoint_root(spark).replace("file:", ""), f"pyfiles-{uuid.uuid4().hex[:8]}")
+    if "://" in target:
+        target = tempfile.mkdtemp(prefix="tickframe-pyfiles-")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "tickframe"), "zip", os.path.dirname(pkg_dir), "tickframe")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
