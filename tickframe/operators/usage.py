@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from tickframe.functions.timeutil import interval_micros, window_start
 from tickframe.operators.chunks import gap_chunks
-from tickframe.session import ship_package
+from tickframe.session import checkpoint_root, ship_package
 from tickframe.sources.symbols import bounded_broadcast
 
 # The bootstrap administrator: never limited or charged.
@@ -207,7 +207,10 @@ def credit_ledger(resolved: DataFrame, window: str = "1 second") -> DataFrame:
     balance_after for every request with status other than 401.
     """
     exempt, folded, window_us = _prepared(resolved, window)
-    folded = folded.withColumn("_b0", F.coalesce("credits_remaining", F.lit(0)).cast("long"))
+    checkpoint_root(folded.sparkSession)
+    # The folded rows feed several branches below; a reliable checkpoint in
+    # the shared folder computes them once and cuts the lineage.
+    folded = folded.withColumn("_b0", F.coalesce("credits_remaining", F.lit(0)).cast("long")).checkpoint()
 
     # Prefix sums across a user's chunks, from per-chunk totals.
     totals = folded.groupBy("user_id", "_chunk").agg(F.max("_acnt").alias("_tc"), F.max("_asum").alias("_ts"))
@@ -239,7 +242,7 @@ def credit_ledger(resolved: DataFrame, window: str = "1 second") -> DataFrame:
         .when(a < z, F.col("_bm") - (a - m + 1))
         .otherwise(F.least(F.col("_b0"), F.lit(0)))
     )
-    rows = rows.withColumn("_balance", balance)
+    rows = rows.withColumn("_balance", balance).checkpoint()
 
     # The chunk holding the zero point: recount slots for throttled requests after it.
     zero_chunk = rows.filter(F.col("_admitted") & (a == z)).select("user_id", F.col("_chunk").alias("_zc"))
