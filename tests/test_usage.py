@@ -179,3 +179,24 @@ def test_route_subscriptions_matches_replay(spark, data_root):
     expected = brute_routes(base)
     assert len(expected) > 0
     assert_same_rows(uj.route_subscriptions(spark, base), expected)
+
+
+def test_route_counts_a_trade_once_under_both_spellings(spark):
+    from tickframe.operators.subscriptions import route_subscriptions
+
+    t0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    at = lambda s: t0 + timedelta(seconds=s)
+    # Made-up websocket actions and trades.
+    reqs = _requests(spark, [
+        (1, at(0), "k", "/v1/ws", "c1", "Subscribe", ["BTC-USD"]),
+        (2, at(10), "k", "/v1/ws", "c1", "Subscribe", ["BTCUSD"]),
+        (3, at(20), "k", "/v1/ws", "c1", "Unsubscribe", ["BTC-USD"]),
+        (4, at(0), "k", "/v1/ws", "c2", "Subscribe", ["BTCUSDT"]),
+        (5, at(0), "k", "/v1/ws", "c3", "Subscribe", None),
+    ])
+    schema = "symbol_id string, exchange string, event_type string, price double, quantity double, tags array<string>, time_exchange timestamp, time_ingest timestamp, is_snapshot boolean, sequence bigint"
+    trades = spark.createDataFrame(
+        [("BTC-USD", "x", "trade", 1.0, 1.0, None, at(s), at(s), False, s) for s in (5, 15, 15, 25)], schema
+    )
+    got = {(r.connection_id, r.symbol_id): r.trades for r in route_subscriptions(reqs, trades).collect()}
+    assert got == {("c1", "BTC-USD"): 4}
