@@ -39,7 +39,7 @@ def _norm_value(v):
     if isinstance(v, np.datetime64):
         return v.astype("datetime64[us]").astype("int64")
     if hasattr(v, "isoformat") and hasattr(v, "year") and not hasattr(v, "hour"):
-        return v.isoformat()
+        return pd.Timestamp(v).to_datetime64().astype("datetime64[us]").astype("int64")
     if hasattr(v, "hour") and hasattr(v, "tzinfo"):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:

@@ -185,7 +185,10 @@ def test_route_counts_a_trade_once_under_both_spellings(spark):
     from tickframe.operators.subscriptions import route_subscriptions
 
     t0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
-    at = lambda s: t0 + timedelta(seconds=s)
+
+    def at(s):
+        return t0 + timedelta(seconds=s)
+
     # Made-up websocket actions and trades.
     reqs = _requests(spark, [
         (1, at(0), "k", "/v1/ws", "c1", "Subscribe", ["BTC-USD"]),

@@ -206,3 +206,29 @@ SELECT t.symbol_id, t.sequence, t.time_exchange, t.price, s.timestamp AS sentime
 FROM (SELECT * FROM trade_ticks WHERE time_exchange IS NOT NULL) t
 ASOF LEFT JOIN s ON t.symbol_id = s.symbol AND t.time_exchange >= s.timestamp
 """
+
+DAILY_MARKET_SUMMARY_SQL = """
+WITH t AS (SELECT * FROM trade_ticks WHERE time_exchange IS NOT NULL),
+b AS (SELECT symbol_id AS symbol, CAST(time_exchange AS DATE) AS day,
+             arg_min(price, (time_exchange, sequence)) AS open, max(price) AS high, min(price) AS low,
+             arg_max(price, (time_exchange, sequence)) AS close, sum(quantity) AS volume,
+             sum(price * quantity) / nullif(sum(quantity), 0) AS vwap,
+             CASE WHEN count(*) >= 3 AND min(price) > 0 THEN stddev_samp(lr) END AS volatility
+      FROM (SELECT *, ln(price / lag(price) OVER (PARTITION BY symbol_id, CAST(time_exchange AS DATE)
+                                                 ORDER BY time_exchange, sequence)) AS lr FROM t)
+      GROUP BY 1, 2),
+l AS (SELECT symbol, CAST(timestamp AS DATE) AS day,
+             coalesce(sum(CASE WHEN side = 'Long' THEN price * quantity END), 0.0) AS long_notional,
+             coalesce(sum(CASE WHEN side != 'Long' THEN price * quantity END), 0.0) AS short_notional
+      FROM liquidations GROUP BY 1, 2),
+f AS (SELECT symbol, CAST(timestamp AS DATE) AS day, avg(funding_rate) AS mean_funding_rate FROM funding_rates GROUP BY 1, 2),
+o AS (SELECT symbol, CAST(timestamp AS DATE) AS day, arg_max_null(oi_value, (timestamp, oi_value IS NOT NULL, oi_value)) AS last_oi
+      FROM open_interest GROUP BY 1, 2),
+s AS (SELECT symbol, CAST(timestamp AS DATE) AS day, avg(sentiment_score) AS mean_sentiment FROM sentiment GROUP BY 1, 2),
+k AS (SELECT symbol, day FROM b UNION SELECT symbol, day FROM l UNION SELECT symbol, day FROM f
+      UNION SELECT symbol, day FROM o UNION SELECT symbol, day FROM s)
+SELECT k.symbol, k.day, open, high, low, close, volume, vwap, volatility, long_notional, short_notional,
+       mean_funding_rate, last_oi, mean_sentiment
+FROM k LEFT JOIN b USING (symbol, day) LEFT JOIN l USING (symbol, day) LEFT JOIN f USING (symbol, day)
+       LEFT JOIN o USING (symbol, day) LEFT JOIN s USING (symbol, day)
+"""
