@@ -131,3 +131,14 @@ def bridge_topics_to_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def stream_subscribed_trades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming trades routed to the websocket connections subscribed at each trade's time."""
+    from tickframe.streaming import routing
+
+    folder = run_dir(spark, "subscribed-trades")
+    out = routing.stream_subscribed_trades(
+        spark, stream_table(spark, base_dir, "api_requests"), _tick_stream(spark, base_dir), folder
+    )
+    return spark.read.parquet(out).select(*routing.DELIVERY_COLUMNS)
