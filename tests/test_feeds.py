@@ -198,3 +198,100 @@ def test_inline_odd_trade_payloads(spark):
         (8, "BTC-USD", 0.0, 0.0),
         (9, "UNKNOWN-ZZZ", math.inf, 0.001),
     ]
+
+
+def brute_funding(base):
+    m = _messages(base)
+    smap = _symbol_map(base, "binance_futures")
+    rows = []
+    for r in m[m.topic == "binance.premiumIndex"].itertuples():
+        try:
+            items = json.loads(r.payload)
+        except (TypeError, ValueError):
+            continue
+        if not isinstance(items, list):
+            continue
+        for it in items:
+            if not isinstance(it, dict) or not isinstance(it.get("symbol"), str) or it["symbol"] not in smap:
+                continue
+            okr, rate = _loader_float(it.get("lastFundingRate", _MISSING), None)
+            okm, mark = _loader_float(it.get("markPrice", _MISSING), None)
+            if okr and okm:
+                rows.append((r.received_at.tz_convert("UTC").tz_localize(None), smap[it["symbol"]], "binance_futures", rate, mark))
+    return pd.DataFrame(rows, columns="timestamp symbol exchange funding_rate mark_price".split())
+
+
+def brute_open_interest(base):
+    m = _messages(base)
+    smap = _symbol_map(base, "binance_futures")
+
+    def half(topic, key):
+        out = []
+        for r in m[m.topic == topic].itertuples():
+            o = _obj(r.payload)
+            if o is None or not isinstance(o.get("symbol"), str):
+                continue
+            ok, v = _loader_float(o.get(key, _MISSING))
+            out.append((o["symbol"], r.received_at, v if ok else 0.0))
+        return pd.DataFrame(out, columns=["ticker", "received_at", key])
+
+    pairs = half("binance.openInterest", "openInterest").merge(half("binance.markPrice", "markPrice"), on=["ticker", "received_at"])
+    pairs = pairs[pairs.ticker.isin(smap)]
+    return pd.DataFrame({
+        "timestamp": pairs.received_at.dt.tz_convert("UTC").dt.tz_localize(None),
+        "symbol": pairs.ticker.map(smap),
+        "exchange": "binance_futures",
+        "oi_value": pairs.openInterest,
+        "notional_value": pairs.openInterest * pairs.markPrice,
+    })
+
+
+def brute_loaded_trades(base):
+    m = _messages(base)
+    rows = []
+    for r in m[m.topic == "market_data_raw"].itertuples():
+        o = _obj(r.payload)
+        if o is None:
+            continue
+        okp, p = _loader_float(o.get("price", _MISSING))
+        okq, q = _loader_float(o.get("quantity", _MISSING))
+        if not (okp and okq):
+            continue
+        te = o.get("time_exchange")
+        ts = AS_OF_TS
+        if isinstance(te, str) and re.match(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}(:?\d{2})?)?$", te):
+            t = pd.Timestamp(te)
+            ts = t.tz_convert("UTC").tz_localize(None) if t.tzinfo else t
+        seq = o.get("sequence")
+        seq = seq if isinstance(seq, int) and not isinstance(seq, bool) else None
+        rows.append((o["symbol_id"] if "symbol_id" in o else "UNKNOWN", p, q, ts, seq))
+    return pd.DataFrame(rows, columns="symbol price quantity timestamp sequence".split())
+
+
+def brute_map_symbols(base):
+    m = _messages(base)
+    spot, fut = _symbol_map(base, "binance"), _symbol_map(base, "binance_futures")
+    rows = []
+    for r in m[m.msg_key.notna()].itertuples():
+        if r.topic == "binance.trade":
+            rows.append((r.msg_id, "binance", r.msg_key, spot.get(r.msg_key, f"UNKNOWN-{r.msg_key}")))
+        elif r.topic in ("binance.forceOrder", "binance.openInterest", "binance.markPrice") and r.msg_key in fut:
+            rows.append((r.msg_id, "binance_futures", r.msg_key, fut[r.msg_key]))
+    return pd.DataFrame(rows, columns="msg_id exchange ticker symbol".split())
+
+
+MORE = [
+    ("ingest_funding_polls", fj.ingest_funding_polls_rows, brute_funding),
+    ("ingest_open_interest_polls", fj.ingest_open_interest_polls_rows, brute_open_interest),
+    ("load_trade_messages", fj.load_trade_messages_rows, brute_loaded_trades),
+    ("map_symbols", fj.map_symbols, brute_map_symbols),
+]
+
+
+@pytest.mark.parametrize("name,job,brute", MORE, ids=[c[0] for c in MORE])
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_more_feeds_match_plain_python(spark, data_root, name, job, brute, dataset):
+    base = os.path.join(data_root, dataset)
+    expected = brute(base)
+    assert len(expected) > 0
+    assert_same_rows(job(spark, base), expected)
