@@ -2,10 +2,15 @@
 
 These compute the same values as the array forms in
 :mod:`tickframe.functions.indicators`, but without building per-window
-arrays: ticks are hash-partitioned once on ``(symbol_id, window_start)``
-and every step after that (``lag`` for returns, a rank for the CVaR tail,
-the group aggregates) reuses that partitioning, so the whole job has one
-shuffle and each window is sorted with Spark's spillable external sort.
+arrays, and without putting a long window of a hot symbol into one task:
+
+* previous prices and tick positions come from ``lag``/``row_number``
+  inside ``(symbol, window, sub-bucket)`` plus a carry from per-sub-bucket
+  summaries (:func:`_sequenced`);
+* volatility, liquidity and RSI are then plain aggregates with map-side
+  partial aggregation;
+* the CVaR tail is an exact selection that ranks only a narrow band of
+  each large window (:func:`tail_means`).
 
 RSI uses the closed form of Wilder's smoothing: with m changes, change i
 (1-based) weighs (13/14)^(m - max(i, 14)) / 14 in the final averages.
@@ -16,7 +21,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.functions.ordering import event_order
 from tickframe.functions.timeutil import interval_micros, window_start
+from tickframe.session import checkpoint_root
+from tickframe.sources.symbols import bounded_broadcast
 
 RSI_PERIOD = 14
 
@@ -32,11 +40,56 @@ def _by_window():
     return Window.partitionBy("symbol_id", "window_start")
 
 
-def tick_returns(trades: DataFrame, interval: str = "1 hour") -> DataFrame:
-    """Change, simple and log return of each tick against the previous tick of its symbol and window."""
+def _sequenced(trades: DataFrame, interval: str, sub_bucket: str) -> DataFrame:
+    """Ticks with the previous price of their window (``_prev``), their 1-based
+    position in it (``_i``) and the window's tick count (``_n``).
+
+    Two levels keep a hot symbol's long window from landing in one task:
+    ``lag`` and ``row_number`` run inside ``(symbol, window, sub-bucket)``;
+    the first tick of a sub-bucket takes the last price of the nearest
+    earlier sub-bucket, and positions are offset by the counts before it,
+    both from a per-sub-bucket summary (one row per symbol and sub-bucket).
+    """
     t = _windowed(trades, interval)
-    w = _by_window().orderBy("time_exchange", "sequence")
-    t = t.withColumn("prev_price", F.lag("price").over(w))
+    step, sub = interval_micros(interval), interval_micros(sub_bucket)
+    if sub >= step:
+        ordered = _by_window().orderBy("time_exchange", "sequence")
+        t = t.withColumn("_prev", F.lag("price").over(ordered)).withColumn("_i", F.row_number().over(ordered))
+        return t.withColumn("_n", F.count(F.lit(1)).over(_by_window()))
+    t = t.withColumn("_sb", F.floor(F.unix_micros("time_exchange") / F.lit(sub)).cast("long"))
+    local = Window.partitionBy("symbol_id", "window_start", "_sb").orderBy("time_exchange", "sequence")
+    t = t.withColumn("_lprev", F.lag("price").over(local)).withColumn("_j", F.row_number().over(local))
+    order = event_order("time_exchange", "sequence")
+    summary = t.groupBy("symbol_id", "window_start", "_sb").agg(
+        F.count(F.lit(1)).alias("_cnt"), F.max_by("price", order).alias("_last")
+    )
+    across = Window.partitionBy("symbol_id", "window_start").orderBy("_sb")
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        "symbol_id",
+        "window_start",
+        "_sb",
+        F.lag("_last").over(across).alias("_carry"),
+        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
+        F.sum("_cnt").over(Window.partitionBy("symbol_id", "window_start")).alias("_n"),
+    )
+    t = t.join(bounded_broadcast(carry), ["symbol_id", "window_start", "_sb"], "inner")
+    return t.select(
+        "symbol_id",
+        "time_exchange",
+        "sequence",
+        "price",
+        "quantity",
+        "window_start",
+        F.coalesce("_lprev", "_carry").alias("_prev"),
+        (F.col("_off") + F.col("_j")).cast("int").alias("_i"),
+        "_n",
+    )
+
+
+def tick_returns(trades: DataFrame, interval: str = "1 hour", sub_bucket: str = "1 minute") -> DataFrame:
+    """Change, simple return and log return of each tick against the previous tick of its symbol and window."""
+    t = _sequenced(trades, interval, sub_bucket).withColumnRenamed("_prev", "prev_price")
     return t.select(
         "symbol_id",
         "window_start",
@@ -52,14 +105,11 @@ def tick_returns(trades: DataFrame, interval: str = "1 hour") -> DataFrame:
     )
 
 
-def _scored_ticks(trades: DataFrame, interval: str, confidence: float) -> DataFrame:
-    """Per tick: returns, RSI weights and the CVaR tail flag, all inside one partitioning."""
-    t = _windowed(trades, interval)
-    ordered = _by_window().orderBy("time_exchange", "sequence")
-    t = t.withColumn("_prev", F.lag("price").over(ordered)).withColumn("_i", F.row_number().over(ordered))
+def _scored_ticks(trades: DataFrame, interval: str, sub_bucket: str) -> DataFrame:
+    """Per tick: change, log and simple return, and its weight in the final RSI averages."""
+    t = _sequenced(trades, interval, sub_bucket)
     t = (
-        t.withColumn("_n", F.count(F.lit(1)).over(_by_window()))
-        .withColumn("_d", F.col("price") - F.col("_prev"))
+        t.withColumn("_d", F.col("price") - F.col("_prev"))
         .withColumn(
             "_lr", F.when((F.col("price") > 0) & (F.col("_prev") > 0), F.ln(F.col("price") / F.col("_prev")))
         )
@@ -68,15 +118,72 @@ def _scored_ticks(trades: DataFrame, interval: str, confidence: float) -> DataFr
     # Weight of change number i = _i - 1 among m = _n - 1 changes.
     decay = float(RSI_PERIOD - 1) / RSI_PERIOD
     exponent = (F.col("_n") - 1) - F.greatest(F.col("_i") - 1, F.lit(RSI_PERIOD))
-    t = t.withColumn("_w", F.when(F.col("_i") >= 2, F.pow(F.lit(decay), exponent) / F.lit(float(RSI_PERIOD))))
-    # CVaR tail: the k lowest simple returns, k = ceil((1 - c) * n) in doubles.
-    by_return = _by_window().orderBy(F.col("_sr").asc_nulls_last())
-    k = F.ceil((F.lit(1.0) - F.lit(float(confidence))) * F.count("_sr").over(_by_window()).cast("double"))
-    t = t.withColumn("_in_tail", F.col("_sr").isNotNull() & (F.row_number().over(by_return) <= k))
-    return t
+    return t.withColumn("_w", F.when(F.col("_i") >= 2, F.pow(F.lit(decay), exponent) / F.lit(float(RSI_PERIOD))))
+
+
+def tail_means(
+    values: DataFrame, keys: list[str], value: str, confidence: float, accuracy: int = 10_000, small: int = 50_000
+) -> DataFrame:
+    """Exact mean of the k = ceil((1 - confidence) * n) lowest values per group (k in doubles).
+
+    Group sizes come from a partially aggregated count. Groups of at most
+    ``small`` values are ranked directly. Larger groups avoid a full sort:
+    a mergeable quantile sketch brackets the k-th value in ``[lo, hi]``;
+    values below ``lo`` are summed as plain aggregates and only the band
+    ``[lo, hi]``, a small share of the group, is ranked. A large group
+    whose bracket misses the k-th value is ranked in full. The per-group
+    tables joined back to the values hold one row per group, and adaptive
+    execution broadcasts them when their measured size allows.
+    Returns keys, ``n`` and ``tail_mean``.
+    """
+    c = float(confidence)
+    tail = 1.0 - c
+    slack = 3.0 / accuracy
+    r = values.filter(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_x"))
+    counts = r.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_k", F.ceil(F.lit(tail) * F.col("_n").cast("double"))
+    )
+    w = Window.partitionBy(*keys).orderBy("_x")
+
+    def ranked_sum(rows: DataFrame, limit_col: str) -> DataFrame:
+        top = rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= F.col(limit_col))
+        return top.groupBy(*keys).agg(F.sum("_x").alias("_s"))
+
+    small_groups = counts.filter(F.col("_n") <= small)
+    direct = ranked_sum(r.join(small_groups, keys), "_k").join(small_groups, keys).select(
+        *keys, F.col("_n").alias("n"), (F.col("_s") / F.col("_k")).alias("tail_mean")
+    )
 
+    large = counts.filter(F.col("_n") > small)
+    rl = r.join(large.select(*keys), keys)
+    sketch = rl.groupBy(*keys).agg(
+        F.percentile_approx("_x", [max(0.0, tail - slack), min(1.0, tail + slack)], accuracy).alias("_q")
+    )
+    bounds = large.join(sketch, keys).select(*keys, "_n", "_k", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
+    j = rl.join(bounds, keys)
+    parts = j.groupBy(*keys).agg(
+        F.count_if(F.col("_x") < F.col("_lo")).alias("_c_lo"),
+        F.coalesce(F.sum(F.when(F.col("_x") < F.col("_lo"), F.col("_x"))), F.lit(0.0)).alias("_s_lo"),
+        F.count_if((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))).alias("_c_band"),
+    )
+    checked = bounds.join(parts, keys)
+    ok = (F.col("_c_lo") <= F.col("_k")) & (F.col("_c_lo") + F.col("_c_band") >= F.col("_k"))
+    good = checked.filter(ok).select(*keys, "_n", "_k", "_c_lo", "_s_lo", "_lo", "_hi")
+    band = rl.join(good, keys).filter((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
+    band = band.withColumn("_need", F.col("_k") - F.col("_c_lo"))
+    banded = good.join(ranked_sum(band, "_need"), keys, "left").select(
+        *keys,
+        F.col("_n").alias("n"),
+        ((F.col("_s_lo") + F.coalesce("_s", F.lit(0.0))) / F.col("_k")).alias("tail_mean"),
+    )
+    missed = checked.filter(~ok).select(*keys, "_n", "_k")
+    fallback = ranked_sum(r.join(missed, keys), "_k").join(missed, keys).select(
+        *keys, F.col("_n").alias("n"), (F.col("_s") / F.col("_k")).alias("tail_mean")
+    )
+    return direct.unionByName(banded).unionByName(fallback)
 
-def _window_aggs(interval: str, confidence: float) -> dict:
+
+def _window_aggs() -> list:
     gain = F.greatest(F.col("_d"), F.lit(0.0))
     loss = F.greatest(-F.col("_d"), F.lit(0.0))
     n = F.count(F.lit(1))
@@ -90,28 +197,56 @@ def _window_aggs(interval: str, confidence: float) -> dict:
     liquidity = F.when(n >= 2, F.when(F.min("price") == F.max("price"), total * F.lit(100.0)).otherwise(
         total / F.stddev_samp("price")
     ))
-    n_ret = F.count("_sr")
-    tail_k = F.ceil((F.lit(1.0) - F.lit(float(confidence))) * n_ret.cast("double"))
-    cvar = F.when((n_ret > 0) & F.lit(0.0 < confidence < 1.0), F.sum(F.when(F.col("_in_tail"), F.col("_sr"))) / tail_k)
-    return {
-        "rsi": rsi.alias("rsi"),
-        "volatility": volatility.alias("volatility"),
-        "liquidity": liquidity.alias("liquidity"),
-        "returns": n_ret.alias("returns"),
-        "cvar": cvar.alias("cvar"),
-    }
-
-
-def window_risk(trades: DataFrame, interval: str = "1 minute", confidence: float = 0.95) -> DataFrame:
+    return [
+        volatility.alias("volatility"),
+        liquidity.alias("liquidity"),
+        rsi.alias("rsi"),
+        F.count("_sr").alias("returns"),
+    ]
+
+
+def window_risk(
+    trades: DataFrame,
+    interval: str = "1 minute",
+    confidence: float = 0.95,
+    sub_bucket: str = "1 minute",
+    with_cvar: bool = True,
+) -> DataFrame:
     """All indicators per symbol and window, labelled by window end.
 
     Columns: symbol_id, window_end, volatility, liquidity, rsi, returns, cvar
     (null where undefined), cvar_95 (cvar with 0.0 where undefined).
+
+    Windows no longer than ``sub_bucket`` are scored inside one
+    ``(symbol, window)`` partitioning: the CVaR tail is a rank within that
+    partitioning, so the job has a single shuffle. Longer windows use the
+    two-level scan and the band selection of :func:`tail_means`, so a hot
+    symbol's long window is never sorted in one task.
     """
-    aggs = _window_aggs(interval, confidence)
-    g = _scored_ticks(trades, interval, confidence).groupBy("symbol_id", "window_start").agg(
-        aggs["volatility"], aggs["liquidity"], aggs["rsi"], aggs["returns"], aggs["cvar"]
-    )
+    scored = _scored_ticks(trades, interval, sub_bucket)
+    keys = ["symbol_id", "window_start"]
+    valid = 0.0 < confidence < 1.0
+    short = interval_micros(sub_bucket) >= interval_micros(interval)
+    aggs = _window_aggs()
+    if with_cvar and valid and short:
+        by_return = _by_window().orderBy(F.col("_sr").asc_nulls_last())
+        k = F.ceil(F.lit(1.0 - confidence) * F.count("_sr").over(_by_window()).cast("double"))
+        scored = scored.withColumn("_tail", F.when(F.col("_sr").isNotNull() & (F.row_number().over(by_return) <= k), F.col("_sr")))
+        k_final = F.ceil(F.lit(1.0 - confidence) * F.count("_sr").cast("double"))
+        aggs = aggs + [F.when(F.count("_sr") > 0, F.sum("_tail") / k_final).alias("cvar")]
+        g = scored.groupBy(*keys).agg(*aggs)
+    else:
+        if with_cvar and valid:
+            # The scored ticks feed the aggregates and several tail branches:
+            # compute them once into the shared checkpoint folder.
+            checkpoint_root(scored.sparkSession)
+            scored = scored.checkpoint()
+        g = scored.groupBy(*keys).agg(*aggs)
+        if with_cvar and valid:
+            tails = tail_means(scored, keys, "_sr", confidence).select(*keys, F.col("tail_mean").alias("cvar"))
+            g = g.join(tails, keys, "left")
+        else:
+            g = g.withColumn("cvar", F.lit(None).cast("double"))
     end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(interval_micros(interval)))
     return g.select(
         "symbol_id",
@@ -126,15 +261,15 @@ def window_risk(trades: DataFrame, interval: str = "1 minute", confidence: float
 
 
 def rsi_by_window(trades: DataFrame, interval: str = "1 minute") -> DataFrame:
-    return window_risk(trades, interval).select("symbol_id", "window_end", "rsi")
+    return window_risk(trades, interval, with_cvar=False).select("symbol_id", "window_end", "rsi")
 
 
 def realized_volatility(trades: DataFrame, interval: str = "1 minute") -> DataFrame:
-    return window_risk(trades, interval).select("symbol_id", "window_end", "volatility")
+    return window_risk(trades, interval, with_cvar=False).select("symbol_id", "window_end", "volatility")
 
 
 def liquidity_score(trades: DataFrame, interval: str = "1 minute") -> DataFrame:
-    return window_risk(trades, interval).select("symbol_id", "window_end", "liquidity")
+    return window_risk(trades, interval, with_cvar=False).select("symbol_id", "window_end", "liquidity")
 
 
 def cvar_returns(trades: DataFrame, interval: str = "1 day", confidence: float = 0.95) -> DataFrame:

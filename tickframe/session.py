@@ -21,9 +21,14 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tickframe") -> SparkSession:
-    """Create (or reuse) a session with the library's defaults."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tickframe", driver_memory: str = "8g"
+) -> SparkSession:
+    """Create (or reuse) a session with the library's defaults.
+
+    ``driver_memory`` only applies when this call starts the JVM (local mode).
+    """
+    builder = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
