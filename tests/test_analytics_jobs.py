@@ -23,3 +23,32 @@ CASES = [
 def test_matches_sql(spark, data_root, name, job, sql, dataset):
     base = os.path.join(data_root, dataset)
     assert_same_rows(job(spark, base), duck(base, sql), rel=1e-9, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("small,accuracy", [(10, 100), (100_000, 10_000), (10, 2)])
+def test_order_statistics_are_exact(spark, small, accuracy):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from tickframe.operators.order_stats import Target, order_statistics
+
+    rng = np.random.default_rng(3)
+    sizes = {"hot": 30_000, "mid": 700, "one": 1, "ties": 500}
+    rows = []
+    for g, n in sizes.items():
+        vals = rng.exponential(1.0, n) if g != "ties" else np.round(rng.normal(0, 1, n), 1)
+        rows += [(g, float(v)) for v in vals]
+    df = spark.createDataFrame(rows, "g string, x double")
+    targets = [
+        Target("first", 0.0, lambda n: F.lit(1)),
+        Target("median", 0.5, lambda n: F.ceil(n / 2)),
+        Target("p99", 0.99, lambda n: F.ceil(n * 0.99)),
+        Target("last", 1.0, lambda n: n),
+    ]
+    got = {r.g: r for r in order_statistics(df, ["g"], "x", targets, accuracy, small).collect()}
+    for g in sizes:
+        xs = np.sort([x for k, x in rows if k == g])
+        n = len(xs)
+        assert got[g].n == n
+        for name, rank in (("first", 1), ("median", -(-n // 2)), ("p99", int(np.ceil(n * 0.99))), ("last", n)):
+            assert got[g][name] == xs[rank - 1]

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.timeutil import window_start
+from tickframe.operators.order_stats import Target, order_statistics
 
 
 def latency_ms(df: DataFrame) -> DataFrame:
@@ -14,41 +15,50 @@ def latency_ms(df: DataFrame) -> DataFrame:
     return t.select("exchange", lat.alias("latency"))
 
 
-def _exclusive_quantile(p: float):
-    """Quantile by the exclusive method on 1-based ranks: h = p (n + 1), j = floor(h) in [1, n - 1]."""
-    n = F.col("_n")
+def _exclusive_rank(p: float):
+    """Lower rank of the exclusive method: j = floor(p (n + 1)) clamped to [1, n - 1]."""
+
+    def rank(n):
+        return F.least(F.greatest(F.floor(F.lit(p) * (n + 1).cast("double")), F.lit(1)), n - 1)
+
+    return rank
+
+
+def _exclusive_targets(p: float, name: str) -> list[Target]:
+    lo = _exclusive_rank(p)
+    return [Target(f"{name}_lo", p, lo), Target(f"{name}_hi", p, lambda n: lo(n) + 1)]
+
+
+def _interpolate(p: float, name: str):
+    n = F.col("n")
     h = F.lit(p) * (n + 1).cast("double")
     j = F.least(F.greatest(F.floor(h), F.lit(1)), n - 1)
-    lo = F.max(F.when(F.col("_i") == j, F.col("latency")))
-    hi = F.max(F.when(F.col("_i") == j + 1, F.col("latency")))
-    frac = F.max(F.when(F.col("_i") == j, h - j))
-    return lo + frac * (hi - lo)
+    lo, hi = F.col(f"{name}_lo"), F.col(f"{name}_hi")
+    return lo + (h - j) * (hi - lo)
 
 
 def latency_stats(trades: DataFrame) -> DataFrame:
     """Per exchange: n, min, max, mean, median, p95, p99 (exclusive method) and sample deviation, in ms.
 
-    Order statistics need ranks, so latencies are sorted per exchange once;
-    every quantile is then a conditional aggregate over that ranking.
+    Moments are partial aggregates; the order statistics come from
+    :func:`order_statistics`, which ranks only narrow brackets of large
+    groups, so one busy exchange is not sorted in one task.
     """
     lat = latency_ms(trades)
-    w = Window.partitionBy("exchange").orderBy("latency")
-    ranked = lat.withColumn("_i", F.row_number().over(w)).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy("exchange"))
-    )
-    n = F.col("_n")
-    mid_lo = F.max(F.when(F.col("_i") == F.floor((n + 1) / 2), F.col("latency")))
-    mid_hi = F.max(F.when(F.col("_i") == F.ceil((n + 1) / 2), F.col("latency")))
-    g = ranked.groupBy("exchange").agg(
-        F.count(F.lit(1)).alias("n"),
+    moments = lat.groupBy("exchange").agg(
         F.min("latency").alias("min_ms"),
         F.max("latency").alias("max_ms"),
         F.avg("latency").alias("mean_ms"),
-        ((mid_lo + mid_hi) / 2).alias("median_ms"),
-        _exclusive_quantile(0.95).alias("p95_ms"),
-        _exclusive_quantile(0.99).alias("p99_ms"),
         F.stddev_samp("latency").alias("stddev_ms"),
     )
+    targets = [
+        Target("mid_lo", 0.5, lambda n: F.floor((n + 1) / 2)),
+        Target("mid_hi", 0.5, lambda n: F.ceil((n + 1) / 2)),
+        *_exclusive_targets(0.95, "p95"),
+        *_exclusive_targets(0.99, "p99"),
+    ]
+    ranks = order_statistics(lat, ["exchange"], "latency", targets)
+    g = ranks.join(moments, "exchange")
     small = F.col("n") < 2
     return g.select(
         "exchange",
@@ -56,9 +66,9 @@ def latency_stats(trades: DataFrame) -> DataFrame:
         "min_ms",
         "max_ms",
         "mean_ms",
-        F.when(~small, F.col("median_ms")).alias("median_ms"),
-        F.when(~small, F.col("p95_ms")).alias("p95_ms"),
-        F.when(~small, F.col("p99_ms")).alias("p99_ms"),
+        F.when(~small, (F.col("mid_lo") + F.col("mid_hi")) / 2).alias("median_ms"),
+        F.when(~small, _interpolate(0.95, "p95")).alias("p95_ms"),
+        F.when(~small, _interpolate(0.99, "p99")).alias("p99_ms"),
         F.when(~small, F.col("stddev_ms")).alias("stddev_ms"),
     )
 
@@ -71,12 +81,21 @@ def positive_latency_s(trades: DataFrame) -> DataFrame:
     return t.select("exchange", "time_ingest", lat.alias("latency"))
 
 
-def latency_p99(trades: DataFrame, interval: str = "5 minutes") -> DataFrame:
-    """Exact p99 of positive latencies in seconds per epoch-aligned window of ingest time."""
-    lat = positive_latency_s(trades)
-    return lat.groupBy(window_start("time_ingest", interval).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("latency", 0.99).alias("p99_s")
-    )
+def latency_p99(trades: DataFrame, interval: str = "5 minutes", p: float = 0.99) -> DataFrame:
+    """Exact p99 of positive latencies in seconds per epoch-aligned window of ingest time.
+
+    Linear interpolation between the sorted values around 0-based position
+    p (n - 1); the two order statistics come from :func:`order_statistics`.
+    """
+    lat = positive_latency_s(trades).withColumn("window_start", window_start("time_ingest", interval))
+    targets = [
+        Target("lo", p, lambda n: F.floor(F.lit(p) * (n - 1).cast("double")) + 1),
+        Target("hi", p, lambda n: F.ceil(F.lit(p) * (n - 1).cast("double")) + 1),
+    ]
+    ranks = order_statistics(lat, ["window_start"], "latency", targets)
+    pos = F.lit(p) * (F.col("n") - 1).cast("double")
+    frac = pos - F.floor(pos)
+    return ranks.select("window_start", "n", (F.col("lo") + frac * (F.col("hi") - F.col("lo"))).alias("p99_s"))
 
 
 def latency_quantiles_approx(trades: DataFrame, interval: str = "5 minutes", accuracy: int = 1000) -> DataFrame:
