@@ -40,7 +40,8 @@ def rolling_il_state(n: int = 60):
             if entry > 0 and close / entry >= 0:
                 rows.append((key[0], ts, _il(float(close), entry), entry, float(close)))
         state.update((closes,))
-        yield pd.DataFrame(rows, columns=["symbol", "timestamp", "il_score", "entry_price", "current_price"])
+        if rows:
+            yield pd.DataFrame(rows, columns=["symbol", "timestamp", "il_score", "entry_price", "current_price"])
 
     return fn
 

@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickframe.session import configure
+
 SCHEMAS = {
     "trade_ticks": (
         "symbol_id STRING, exchange STRING, event_type STRING, price DOUBLE, quantity DOUBLE, "
@@ -58,7 +60,12 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
+    """Read one table with its declared schema.
+
+    Days, windows and naive time text are UTC throughout, so the session
+    time zone is pinned to UTC.
+    """
+    configure(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
@@ -68,6 +75,7 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     A table may be a single file or a folder of files; the file source
     watches a folder, so a single file is picked out of its folder by name.
     """
+    configure(spark)
     path = table_path(base_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
