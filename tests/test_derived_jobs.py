@@ -304,3 +304,27 @@ def test_project_packets(spark, sf_dir):
     from tickframe.plans import feed_jobs
 
     assert_same_rows(feed_jobs.project_packets(spark, sf_dir), pd.DataFrame(rows, columns=cols))
+
+
+def test_topic_readers_round_trip(spark, sf_dir):
+    from tickframe.sources.topics import read_bars, read_trades
+
+    msgs = sk.publish_trades_topic(spark, sf_dir)
+    path = msgs.inputFiles()[0].rsplit("/", 1)[0]
+    back = read_trades(spark, path)
+    ticks = read_table(spark, sf_dir, "trade_ticks")
+    assert back.exceptAll(ticks).count() == 0 and ticks.exceptAll(back).count() == 0
+    bars_path = sk.archive_bars_json(spark, sf_dir).inputFiles()[0].rsplit("/", 1)[0]
+    assert read_bars(spark, bars_path, stream=False).columns[1] == "window_end"
+
+
+def test_trailing_prunes_day_partitions(spark, sf_dir, tmp_path):
+    from tickframe.sinks.timeseries import write_timeseries
+
+    path = str(tmp_path / "ticks")
+    write_timeseries(read_table(spark, sf_dir, "trade_ticks"), path, "time_exchange")
+    t = spark.read.parquet(path)
+    got = market.trailing(t, AS_OF, "1 hour", date_col="date")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+    assert got.count() == market.trailing(t, AS_OF, "1 hour").count()

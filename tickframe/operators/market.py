@@ -21,10 +21,19 @@ def filter_wash_trades(trades: DataFrame, wash_tags: Sequence[str] = ("wash",))
     return trades.filter(~F.coalesce(F.arrays_overlap(F.col("tags"), tags), F.lit(False)))
 
 
-def trailing(df: DataFrame, as_of, interval: str = "1 hour", time_col: str = "time_exchange") -> DataFrame:
-    """Rows with ``time > as_of - interval``: strict, with no upper bound."""
+def trailing(
+    df: DataFrame, as_of, interval: str = "1 hour", time_col: str = "time_exchange", date_col: str | None = None
+) -> DataFrame:
+    """Rows with ``time > as_of - interval``: strict, with no upper bound.
+
+    On a day-partitioned table pass ``date_col``: a time predicate alone
+    prunes no partition, so the matching date predicate is added too.
+    """
     cutoff = F.timestamp_micros(F.unix_micros(ts_lit(as_of)) - F.lit(interval_micros(interval)))
-    return df.filter(F.col(time_col) > cutoff)
+    out = df.filter(F.col(time_col) > cutoff)
+    if date_col is not None:
+        out = out.filter(F.col(date_col) >= F.to_date(cutoff))
+    return out
 
 
 def symbol_stats(trades: DataFrame) -> DataFrame:
