@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tickframe.plans import analytics_jobs as aj
+from tickframe.plans import feed_jobs
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
@@ -15,6 +16,8 @@ CASES = [
     ("latency_stats", aj.latency_stats, aj.LATENCY_STATS_SQL),
     ("latency_p99", aj.latency_p99, aj.LATENCY_P99_SQL),
     ("align_sentiment", aj.align_sentiment, aj.ALIGN_SENTIMENT_SQL),
+    ("squeeze_report", aj.squeeze_report, aj.SQUEEZE_REPORT_SQL),
+    ("map_symbols", feed_jobs.map_symbols, feed_jobs.MAP_SYMBOLS_SQL),
 ]
 
 

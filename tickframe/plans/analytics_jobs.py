@@ -232,3 +232,29 @@ SELECT k.symbol, k.day, open, high, low, close, volume, vwap, volatility, long_n
 FROM k LEFT JOIN b USING (symbol, day) LEFT JOIN l USING (symbol, day) LEFT JOIN f USING (symbol, day)
        LEFT JOIN o USING (symbol, day) LEFT JOIN s USING (symbol, day)
 """
+
+SQUEEZE_REPORT_SQL = """
+WITH liq AS (
+  SELECT CAST(row_number() OVER (ORDER BY timestamp DESC, exchange DESC, side DESC, price DESC, quantity DESC) AS INT) AS rank,
+         timestamp, side, price, quantity, price * quantity AS notional
+  FROM liquidations WHERE symbol = 'BTC-USD' ORDER BY rank LIMIT 100),
+sig AS (
+  SELECT coalesce(sum(CASE WHEN side = 'Long' THEN notional END), 0.0) AS long_notional,
+         coalesce(sum(CASE WHEN side != 'Long' THEN notional END), 0.0) AS short_notional FROM liq)
+SELECT 'signal' AS section, 1 AS rank, NULL::TIMESTAMPTZ AS timestamp, NULL AS side, NULL::DOUBLE AS price,
+       NULL::DOUBLE AS quantity, NULL::DOUBLE AS notional, NULL::DOUBLE AS oi_value, long_notional, short_notional,
+       CASE WHEN short_notional > 2.0 * long_notional THEN 'short_squeeze'
+            WHEN long_notional > 2.0 * short_notional THEN 'long_squeeze' ELSE 'neutral' END AS signal
+FROM sig
+UNION ALL
+SELECT 'liquidation', rank, timestamp, side, price, quantity, notional, NULL, NULL, NULL, NULL FROM liq
+UNION ALL
+SELECT 'open_interest', rank, timestamp, NULL, NULL, NULL, notional_value, oi_value, NULL, NULL, NULL FROM (
+  SELECT CAST(row_number() OVER (ORDER BY timestamp DESC, exchange DESC NULLS LAST, oi_value DESC NULLS LAST,
+                                         notional_value DESC NULLS LAST) AS INT) AS rank, *
+  FROM open_interest WHERE symbol = 'BTC-USD' ORDER BY rank LIMIT 50)
+UNION ALL
+SELECT 'price', rank, time_exchange, NULL, price, quantity, NULL, NULL, NULL, NULL, NULL FROM (
+  SELECT CAST(row_number() OVER (ORDER BY time_exchange DESC, sequence DESC) AS INT) AS rank, *
+  FROM trade_ticks WHERE time_exchange IS NOT NULL AND symbol_id = 'BTC-USD' ORDER BY rank LIMIT 50)
+"""

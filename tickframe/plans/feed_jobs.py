@@ -55,3 +55,16 @@ def load_sentiment_lines_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def project_packets(spark: SparkSession, base_dir: str) -> DataFrame:
     return loaders.project_packets(_messages(spark, base_dir))
+
+
+MAP_SYMBOLS_SQL = """
+WITH sm AS (SELECT exchange_id, symbol AS ticker, arg_min(normalized_symbol, (NOT is_active, id)) AS symbol
+            FROM symbols GROUP BY 1, 2)
+SELECT m.msg_id, 'binance' AS exchange, m.msg_key AS ticker, coalesce(sm.symbol, 'UNKNOWN-' || m.msg_key) AS symbol
+FROM feed_messages m LEFT JOIN sm ON sm.exchange_id = 'binance' AND sm.ticker = m.msg_key
+WHERE m.topic = 'binance.trade' AND m.msg_key IS NOT NULL
+UNION ALL
+SELECT m.msg_id, 'binance_futures', m.msg_key, sm.symbol
+FROM feed_messages m JOIN sm ON sm.exchange_id = 'binance_futures' AND sm.ticker = m.msg_key
+WHERE m.topic IN ('binance.forceOrder', 'binance.openInterest', 'binance.markPrice') AND m.msg_key IS NOT NULL
+"""
