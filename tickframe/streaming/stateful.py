@@ -8,6 +8,7 @@ saved in the checkpoint, so a restarted query continues where it stopped.
 
 from __future__ import annotations
 
+import bisect
 import math
 from collections.abc import Iterator
 
@@ -69,22 +70,23 @@ def rate_limit_state(window_us: int, lateness_us: int):
 
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
-            admitted, max_seen = list(state.get[0]), int(state.get[1])
+            admitted, max_seen = sorted(state.get[0]), int(state.get[1])
         else:
             admitted, max_seen = [], -(2**62)
         pdf = pd.concat(list(batches), ignore_index=True).sort_values(["_fo_m", "_fo_p", "_fo_r"], kind="stable")
         statuses = []
         for t, limit, status in zip(pdf["_us"], pdf["rate_limit"], pdf["status"]):
             t = int(t)
-            count = sum(1 for a in admitted if t - window_us < a <= t)
+            # admitted stays sorted, so the window (t - window, t] is a bisect range
+            count = bisect.bisect_right(admitted, t) - bisect.bisect_right(admitted, t - window_us)
             if count < int(limit):
-                admitted.append(t)
+                bisect.insort(admitted, t)
                 statuses.append(int(status))
             else:
                 statuses.append(429)
             max_seen = max(max_seen, t)
         horizon = max_seen - window_us - lateness_us
-        admitted = [a for a in admitted if a > horizon]
+        admitted = admitted[bisect.bisect_right(admitted, horizon):]
         state.update((admitted, max_seen))
         yield pd.DataFrame(
             {
