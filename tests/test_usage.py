@@ -203,3 +203,25 @@ def test_route_counts_a_trade_once_under_both_spellings(spark):
     )
     got = {(r.connection_id, r.symbol_id): r.trades for r in route_subscriptions(reqs, trades).collect()}
     assert got == {("c1", "BTC-USD"): 4}
+
+
+def test_live_delivery_under_both_spellings_is_single(spark):
+    from tickframe.streaming.routing import deliver
+
+    t0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
+
+    def at(s):
+        return t0 + timedelta(seconds=s)
+
+    # Made-up websocket actions and trades.
+    reqs = _requests(spark, [
+        (1, at(0), "k", "/v1/ws", "c1", "Subscribe", ["BTC-USD"]),
+        (2, at(10), "k", "/v1/ws", "c1", "Subscribe", ["BTCUSD"]),
+        (3, at(20), "k", "/v1/ws", "c1", "Unsubscribe", ["BTC-USD"]),
+    ])
+    schema = "symbol_id string, exchange string, event_type string, price double, quantity double, tags array<string>, time_exchange timestamp, time_ingest timestamp, is_snapshot boolean, sequence bigint"
+    trades = spark.createDataFrame(
+        [("BTC-USD", "x", "trade", 1.0, 1.0, None, at(s), at(s), False, s) for s in (5, 15, 15, 25)], schema
+    )
+    got = sorted(r.sequence for r in deliver(spark, trades, reqs).collect())
+    assert got == [5, 15, 15, 25]
