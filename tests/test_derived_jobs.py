@@ -61,7 +61,7 @@ def test_impermanent_loss_rolling(spark, data_root, dataset):
     assert_same_rows(aj.impermanent_loss_rolling_rows(spark, base), expected)
 
 
-def test_il_reference_values(spark):
+def test_il_known_values(spark):
     df = spark.createDataFrame([(100.0, 100.0), (400.0, 100.0), (400.0, 250.0)], "c double, e double")
     got = [r[0] for r in df.select(defi.il_score(F.col("c"), F.col("e"))).collect()]
     assert got[0] == 0.0 and abs(got[1] + 0.2) < 1e-12 and abs(got[2] + 0.026991489) < 1e-9
