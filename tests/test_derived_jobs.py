@@ -328,3 +328,55 @@ def test_trailing_prunes_day_partitions(spark, sf_dir, tmp_path):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
     assert got.count() == market.trailing(t, AS_OF, "1 hour").count()
+
+
+def test_risk_snapshot_takes_latest_rows(spark, sf_dir):
+    messages = read_table(spark, sf_dir, "feed_messages")
+    market_risk = loaders.risk_messages(messages, AS_OF).toPandas()
+    il = defi.impermanent_loss_rolling(loaders.bar_messages(messages, AS_OF), 60).toPandas()
+    sym = pd.read_parquet(os.path.join(sf_dir, "symbols.parquet"))
+    listed = sorted(set(sym[sym.is_active].normalized_symbol))
+    rows = []
+    for s in listed:
+        m = market_risk[market_risk.symbol == s].sort_values(["timestamp", "msg_id"])
+        d = il[il.symbol == s].sort_values(["timestamp", "msg_id"])
+        vals = [m.iloc[-1][c] if len(m) else 0.0 for c in ("volatility", "liquidity", "rsi", "cvar_95")]
+        rows.append((s, *vals, d.iloc[-1].il_score if len(d) else 0.0))
+    expected = pd.DataFrame(rows, columns=["symbol", "volatility", "liquidity", "rsi", "cvar_95", "il_score"])
+    assert_same_rows(aj.risk_snapshot(spark, sf_dir), expected)
+
+
+def test_load_risk_messages_match_plain_python(spark, sf_dir):
+    from tests.test_feeds import _MISSING, _loader_float, _messages, _obj, AS_OF_TS
+    import re
+
+    m = _messages(sf_dir)
+    rows = []
+    for r in m[m.topic == "metrics_derived"].itertuples():
+        o = _obj(r.payload)
+        if o is None:
+            continue
+        vals = [_loader_float(o.get(k, _MISSING)) for k in ("volatility", "liquidity", "rsi", "cvar_95")]
+        if not all(ok for ok, _ in vals):
+            continue
+        we, ts = o.get("window_end"), AS_OF_TS
+        if isinstance(we, str) and (re.match(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$", we)
+                                    or re.match(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", we)):
+            t = pd.Timestamp(we)
+            ts = t.tz_convert("UTC").tz_localize(None) if t.tzinfo else t
+        rows.append((o["symbol_id"] if "symbol_id" in o else "UNKNOWN", *[v for _, v in vals], ts))
+    expected = pd.DataFrame(rows, columns=["symbol", "volatility", "liquidity", "rsi", "cvar_95", "timestamp"])
+    from tickframe.plans import storage_jobs
+
+    assert_same_rows(storage_jobs.load_risk_messages(spark, sf_dir), expected)
+
+
+def test_bridge_fills_every_table(spark, sf_dir):
+    from tickframe.plans import stream_jobs
+
+    counts = {r.table_name: r.rows for r in stream_jobs.bridge_topics_to_tables(spark, sf_dir).collect()}
+    messages = read_table(spark, sf_dir, "feed_messages")
+    assert counts["trades"] == loaders.load_trade_messages(messages, AS_OF).count()
+    assert counts["ohlcv_1m"] == loaders.load_bar_messages(messages, AS_OF).count()
+    assert counts["market_risk"] == loaders.load_risk_messages(messages, AS_OF).count()
+    assert counts["defi_risk"] == defi.impermanent_loss_rolling(loaders.bar_messages(messages, AS_OF), 60).count()

@@ -225,3 +225,33 @@ def test_live_delivery_under_both_spellings_is_single(spark):
     )
     got = sorted(r.sequence for r in deliver(spark, trades, reqs).collect())
     assert got == [5, 15, 15, 25]
+
+
+def _final_statuses(base):
+    resolved = brute_resolved(base)
+    ledger = brute_ledger(resolved)
+    unauth = resolved[resolved.status == 401][["timestamp", "status"]]
+    return pd.concat([unauth, ledger[["timestamp", "status"]]], ignore_index=True), ledger
+
+
+def test_request_rates_match_replay(spark, sf_dir):
+    statuses, _ = _final_statuses(sf_dir)
+    ts = statuses.timestamp.dt.tz_convert("UTC").dt.tz_localize(None)
+    statuses = statuses.assign(window_start=ts.dt.floor("min"))
+    g = statuses.groupby(["window_start", "status"]).size().rename("requests").reset_index()
+    g["per_second"] = g.requests / 60.0
+    assert_same_rows(uj.request_rates(spark, sf_dir), g)
+
+
+def test_billing_matches_replay(spark, sf_dir):
+    _, ledger = _final_statuses(sf_dir)
+    ledger = ledger.assign(us=ledger.timestamp.map(_us))
+    ledger["day"] = pd.to_datetime(ledger.us, unit="us").dt.floor("D")
+    rows = []
+    for (user, day), g in ledger.groupby(["user_id", "day"]):
+        last = g.sort_values(["us", "sequence", "balance_after"], ascending=[True, True, False]).iloc[-1]
+        s = g.status
+        rows.append((user, day, len(g), (s == 200).sum(), (s == 429).sum(), (s == 402).sum(), (s == 403).sum(),
+                     g.charged.sum(), last.balance_after))
+    cols = ["user_id", "day", "requests", "ok", "throttled", "unpaid", "refused", "credits_spent", "closing_balance"]
+    assert_same_rows(uj.usage_billing_daily(spark, sf_dir), pd.DataFrame(rows, columns=cols))
