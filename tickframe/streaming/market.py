@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickframe.operators import bars, latency, market, risk
 from tickframe.sinks import topics
 from tickframe.sinks.hot_table import merge_batch
-from tickframe.streaming.runner import batch_folder, run_available, run_batches
+from tickframe.streaming.runner import batch_folder, run_batches, start_available
 
 WATERMARK_DELAY = "5 seconds"
 
@@ -114,12 +114,14 @@ def clean_market_data(stream: DataFrame, folder: str, wash_tags=("wash",)) -> di
     """The cleaned market-data job: drop wash trades, then 1-second and 1-minute bars,
     daily VWAP and a snappy archive of the clean rows, each its own checkpointed query."""
     clean = market.filter_wash_trades(with_event_time(stream), list(wash_tags))
-    out = {
-        "bars_1s": run_available(bars.ohlcv_bars(clean, "1 second"), folder, "bars_1s"),
-        "bars_1m": run_available(bars.ohlcv_bars(clean, "1 minute"), folder, "bars_1m"),
-        "vwap_daily": run_available(bars.vwap_daily(clean), folder, "vwap_daily"),
-        "archive": run_available(
+    started = {
+        "bars_1s": start_available(bars.ohlcv_bars(clean, "1 second"), folder, "bars_1s"),
+        "bars_1m": start_available(bars.ohlcv_bars(clean, "1 minute"), folder, "bars_1m"),
+        "vwap_daily": start_available(bars.vwap_daily(clean), folder, "vwap_daily"),
+        "archive": start_available(
             clean.select(*topics.TRADE_ARCHIVE_CLEAN), folder, "archive", options={"compression": "snappy"}
         ),
     }
-    return out
+    for query, _ in started.values():
+        query.awaitTermination()
+    return {name: path for name, (_, path) in started.items()}

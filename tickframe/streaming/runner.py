@@ -7,22 +7,32 @@ import os
 from pyspark.sql import DataFrame
 
 
-def run_available(writer_or_df, folder: str, name: str, mode: str = "append", fmt: str = "parquet", options=None) -> str:
-    """Run a streaming DataFrame into ``folder/name`` with a checkpoint until it has caught up.
+def start_available(stream: DataFrame, folder: str, name: str, mode: str = "append", fmt: str = "parquet", options=None):
+    """Start a streaming DataFrame into ``folder/name`` with a checkpoint; returns ``(query, path)``.
 
-    Returns the output path. A second call with the same folder resumes from
-    the checkpoint and processes only new input.
+    The query processes what has landed and stops; several such queries can
+    run at the same time and share the cluster.
     """
     path = os.path.join(folder, name)
     writer = (
-        writer_or_df.writeStream.format(fmt)
+        stream.writeStream.format(fmt)
         .outputMode(mode)
         .option("path", path)
         .option("checkpointLocation", os.path.join(folder, f"_checkpoint_{name}"))
     )
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    return writer.trigger(availableNow=True).start(), path
+
+
+def run_available(stream: DataFrame, folder: str, name: str, mode: str = "append", fmt: str = "parquet", options=None) -> str:
+    """Run a streaming DataFrame into ``folder/name`` with a checkpoint until it has caught up.
+
+    Returns the output path. A second call with the same folder resumes from
+    the checkpoint and processes only new input.
+    """
+    query, path = start_available(stream, folder, name, mode, fmt, options)
+    query.awaitTermination()
     return path
 
 
