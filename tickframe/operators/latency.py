@@ -88,6 +88,11 @@ def latency_p99(trades: DataFrame, interval: str = "5 minutes", p: float = 0.99)
     p (n - 1); the two order statistics come from :func:`order_statistics`.
     """
     lat = positive_latency_s(trades).withColumn("window_start", window_start("time_ingest", interval))
+    return p99_of(lat, p)
+
+
+def p99_of(lat: DataFrame, p: float = 0.99) -> DataFrame:
+    """Exact p-quantile (linear interpolation at position p (n - 1)) of ``latency`` per ``window_start``."""
     targets = [
         Target("lo", p, lambda n: F.floor(F.lit(p) * (n - 1).cast("double")) + 1),
         Target("hi", p, lambda n: F.ceil(F.lit(p) * (n - 1).cast("double")) + 1),

@@ -45,8 +45,8 @@ def stream_risk_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_latency_p99(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = run_dir(spark, "latency-p99")
-    return spark.read.parquet(run_available(sm.stream_latency_p99(_tick_stream(spark, base_dir)), folder, "p99"))
+    out = sm.stream_latency_p99(spark, _tick_stream(spark, base_dir), run_dir(spark, "latency-p99"))
+    return spark.read.parquet(out).select("window_start", "n", "p99_s")
 
 
 def clean_market_data_stream(spark: SparkSession, base_dir: str) -> DataFrame:

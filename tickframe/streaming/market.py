@@ -101,13 +101,65 @@ def read_topic(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return m.select(F.from_json("value", schema, {"timestampFormat": topics.ISO_MICROS}).alias("r")).select("r.*")
 
 
-def stream_latency_p99(stream: DataFrame, interval: str = "5 minutes") -> DataFrame:
-    """Windowed p99 of positive ingestion latency on ingest time, emitted when each window closes."""
-    lat = latency.positive_latency_s(stream).withWatermark("time_ingest", WATERMARK_DELAY)
-    g = lat.groupBy(F.window("time_ingest", interval).alias("w")).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("latency", 0.99).alias("p99_s")
-    )
-    return g.select(F.col("w.start").alias("window_start"), "n", "p99_s")
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def stream_latency_p99(
+    spark: SparkSession, stream: DataFrame, folder: str, interval: str = "5 minutes", delay: str = WATERMARK_DELAY
+) -> str:
+    """Windowed exact p99 of positive ingestion latency on ingest time, each window emitted once.
+
+    Keeping every latency of an open window in streaming state would put a
+    whole window into one state entry. Instead each micro-batch stages its
+    latencies (per-batch folders, so replays are idempotent) and then scores
+    only the windows the watermark has just closed, with the bracketed
+    order-statistic selection over the staged rows. As with Spark's
+    watermark, a row whose window was already closed by the watermark in
+    force when it arrived is dropped. Returns the output folder.
+    """
+    from tickframe.functions.timeutil import interval_micros
+    from tickframe.operators.latency import p99_of
+
+    step, lag = interval_micros(interval), interval_micros(delay)
+    staged, out, marks = (os.path.join(folder, n) for n in ("staged", "p99", "marks"))
+    lat = latency.positive_latency_s(stream).select("time_ingest", "latency")
+
+    def seen_before(batch_id: int):
+        if not _exists(spark, marks):
+            return None
+        m = spark.read.parquet(marks).filter(F.col("batch_id") < batch_id)
+        return m.agg(F.max("max_us")).first()[0]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before = seen_before(batch_id)
+        rows = batch.withColumn("_us", F.unix_micros("time_ingest"))
+        rows = rows.withColumn("window_us", F.col("_us") - F.pmod(F.col("_us"), F.lit(step)))
+        if before is not None:
+            rows = rows.filter(F.col("window_us") + F.lit(step) > F.lit(before - lag))
+        rows = rows.persist()
+        rows.drop("_us").write.mode("overwrite").partitionBy("window_us").parquet(batch_folder(staged, batch_id))
+        top = rows.agg(F.max("_us")).first()[0]
+        newest = max(v for v in (before, top) if v is not None) if (before is not None or top is not None) else None
+        spark.createDataFrame([(batch_id, newest)], "batch_id long, max_us long").write.mode("overwrite").parquet(
+            batch_folder(marks, batch_id)
+        )
+        rows.unpersist()
+        if newest is None:
+            return
+        closed_before = (before - lag) if before is not None else None
+        # Staged rows are partitioned by window, so this reads only the windows closing now.
+        closing = spark.read.parquet(staged).filter(F.col("window_us") + F.lit(step) <= F.lit(newest - lag))
+        if closed_before is not None:
+            closing = closing.filter(F.col("window_us") + F.lit(step) > F.lit(closed_before))
+        p99_of(closing.withColumn("window_start", F.timestamp_micros("window_us"))).write.mode("overwrite").parquet(
+            batch_folder(out, batch_id)
+        )
+
+    run_batches(lat, folder, "latency_p99", handle)
+    return out
 
 
 def clean_market_data(stream: DataFrame, folder: str, wash_tags=("wash",)) -> dict[str, str]:
