@@ -40,7 +40,7 @@ def upsert_latest_vwap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_risk_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
-    sinks = sm.stream_risk_fanout(_tick_stream(spark, base_dir), run_dir(spark, "risk-fanout"))
+    sinks = sm.stream_risk_fanout(spark, _tick_stream(spark, base_dir), run_dir(spark, "risk-fanout"))
     return sm.read_topic(spark, sinks["metrics_topic"], sm.RISK_SCHEMA)
 
 

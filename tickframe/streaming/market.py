@@ -67,31 +67,37 @@ RISK_SCHEMA = "symbol_id string, window_end timestamp, volatility double, liquid
 BAR_SCHEMA = "symbol_id string, window_end timestamp, open double, high double, low double, close double, volume double"
 
 
-def stream_risk_fanout(stream: DataFrame, folder: str, interval: str = "1 minute") -> dict[str, str]:
-    """One windowed view feeding three sinks: risk topic, bar topic and bar archive.
+def stream_risk_fanout(spark: SparkSession, stream: DataFrame, folder: str, interval: str = "1 minute") -> dict[str, str]:
+    """One windowed trade stream feeding three sinks: risk topic, bar topic and bar archive.
 
-    The window is aggregated once (with its ordered tick arrays); each
-    closed window's batch is persisted and scored with the array
-    indicators, then written to every sink. Sinks write per-batch folders,
-    so a replayed batch overwrites its own output.
+    Each closed window is computed once per micro-batch from staged ticks
+    (:func:`run_closed_windows`) with the array-free operators, and the
+    same result feeds every sink. Sinks write per-batch folders, so a
+    replayed batch overwrites its own output.
     """
-    history = bars.ohlcv_history(with_event_time(stream), interval)
     sinks = {
         "metrics_topic": os.path.join(folder, "metrics_topic"),
         "bars_topic": os.path.join(folder, "bars_topic"),
         "bar_archive": os.path.join(folder, "bar_archive"),
     }
+    ticks = stream.filter(F.col("time_exchange").isNotNull())
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        scored = risk.risk_from_history(batch)
+    def score(rows: DataFrame, batch_id: int) -> None:
+        rows = rows.persist()
+        scored = risk.risk_metrics(rows, interval)
         topics.to_messages(scored, "symbol_id").write.mode("overwrite").json(batch_folder(sinks["metrics_topic"], batch_id))
-        bar_rows = batch.select(*topics.BAR_COLUMNS)
+        bar_rows = bars.ohlcv_bars(rows, interval).select(
+            "symbol_id",
+            (F.col("window_start") + F.expr(f"INTERVAL {interval}")).alias("window_end"),
+            "open", "high", "low", "close", "volume",
+        )
+        bar_rows = bar_rows.persist()
         topics.to_messages(bar_rows, "symbol_id").write.mode("overwrite").json(batch_folder(sinks["bars_topic"], batch_id))
         topics.archive_json(bar_rows, batch_folder(sinks["bar_archive"], batch_id), mode="overwrite")
-        batch.unpersist()
+        bar_rows.unpersist()
+        rows.unpersist()
 
-    run_batches(history, folder, "risk_fanout", handle, mode="append")
+    run_closed_windows(spark, ticks, folder, "time_exchange", interval, score)
     return sinks
 
 
@@ -107,25 +113,33 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def stream_latency_p99(
-    spark: SparkSession, stream: DataFrame, folder: str, interval: str = "5 minutes", delay: str = WATERMARK_DELAY
-) -> str:
-    """Windowed exact p99 of positive ingestion latency on ingest time, each window emitted once.
-
-    Keeping every latency of an open window in streaming state would put a
-    whole window into one state entry. Instead each micro-batch stages its
-    latencies (per-batch folders, so replays are idempotent) and then scores
-    only the windows the watermark has just closed, with the bracketed
-    order-statistic selection over the staged rows. As with Spark's
+def run_closed_windows(
+    spark: SparkSession,
+    stream: DataFrame,
+    folder: str,
+    time_col: str,
+    interval: str,
+    score,
+    delay: str = WATERMARK_DELAY,
+) -> None:
+    """Stage a stream's rows per window and score each window once, when the watermark closes it.
+
+    Every micro-batch appends its rows to a staging table partitioned by
+    window (per-batch folders, so a replayed batch rewrites its own files),
+    then calls ``score(rows, batch_id)`` with the staged rows of exactly the
+    windows that closed in this batch: those ending at or before the newest
+    time seen minus ``delay``, and not closed before. As with Spark's
     watermark, a row whose window was already closed by the watermark in
-    force when it arrived is dropped. Returns the output folder.
+    force when it arrived is dropped. Open windows are never held in
+    streaming state, so a busy window costs only its staged files.
     """
     from tickframe.functions.timeutil import interval_micros
-    from tickframe.operators.latency import p99_of
 
     step, lag = interval_micros(interval), interval_micros(delay)
-    staged, out, marks = (os.path.join(folder, n) for n in ("staged", "p99", "marks"))
-    lat = latency.positive_latency_s(stream).select("time_ingest", "latency")
+    # Staged files are partitioned by hour (or by window when windows are
+    # longer), which keeps the file count low and still prunes reads.
+    part = max(step, interval_micros("1 hour"))
+    staged, marks = os.path.join(folder, "staged"), os.path.join(folder, "marks")
 
     def seen_before(batch_id: int):
         if not _exists(spark, marks):
@@ -135,30 +149,61 @@ def stream_latency_p99(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = seen_before(batch_id)
-        rows = batch.withColumn("_us", F.unix_micros("time_ingest"))
+        rows = batch.withColumn("_us", F.unix_micros(time_col))
         rows = rows.withColumn("window_us", F.col("_us") - F.pmod(F.col("_us"), F.lit(step)))
+        rows = rows.withColumn("stage_us", F.col("window_us") - F.pmod(F.col("window_us"), F.lit(part)))
         if before is not None:
             rows = rows.filter(F.col("window_us") + F.lit(step) > F.lit(before - lag))
         rows = rows.persist()
-        rows.drop("_us").write.mode("overwrite").partitionBy("window_us").parquet(batch_folder(staged, batch_id))
+        rows.drop("_us").sortWithinPartitions("stage_us").write.mode("overwrite").partitionBy("stage_us").parquet(
+            batch_folder(staged, batch_id)
+        )
         top = rows.agg(F.max("_us")).first()[0]
-        newest = max(v for v in (before, top) if v is not None) if (before is not None or top is not None) else None
+        rows.unpersist()
+        known = [v for v in (before, top) if v is not None]
+        newest = max(known) if known else None
         spark.createDataFrame([(batch_id, newest)], "batch_id long, max_us long").write.mode("overwrite").parquet(
             batch_folder(marks, batch_id)
         )
-        rows.unpersist()
-        if newest is None:
+        if newest is None or not _exists(spark, staged):
             return
-        closed_before = (before - lag) if before is not None else None
-        # Staged rows are partitioned by window, so this reads only the windows closing now.
-        closing = spark.read.parquet(staged).filter(F.col("window_us") + F.lit(step) <= F.lit(newest - lag))
-        if closed_before is not None:
-            closing = closing.filter(F.col("window_us") + F.lit(step) > F.lit(closed_before))
-        p99_of(closing.withColumn("window_start", F.timestamp_micros("window_us"))).write.mode("overwrite").parquet(
+        # The stage_us predicates prune the staged files to the hours closing now.
+        hi = newest - lag
+        closing = spark.read.parquet(staged).filter(
+            (F.col("window_us") + F.lit(step) <= F.lit(hi)) & (F.col("stage_us") <= F.lit(hi))
+        )
+        if before is not None:
+            lo = before - lag
+            closing = closing.filter(
+                (F.col("window_us") + F.lit(step) > F.lit(lo)) & (F.col("stage_us") + F.lit(part) + F.lit(step) > F.lit(lo))
+            )
+        score(closing.drop("batch", "window_us", "stage_us"), batch_id)
+
+    run_batches(stream, folder, "closed_windows", handle)
+
+
+def stream_latency_p99(
+    spark: SparkSession, stream: DataFrame, folder: str, interval: str = "5 minutes", delay: str = WATERMARK_DELAY
+) -> str:
+    """Windowed exact p99 of positive ingestion latency on ingest time, each window emitted once.
+
+    Rather than keeping every latency of an open window in streaming state,
+    closed windows are scored from staged rows with the bracketed
+    order-statistic selection (:func:`run_closed_windows`). Returns the
+    output folder.
+    """
+    from tickframe.operators.latency import p99_of
+    from tickframe.functions.timeutil import window_start as ws
+
+    out = os.path.join(folder, "p99")
+    lat = latency.positive_latency_s(stream).select("time_ingest", "latency")
+
+    def score(rows: DataFrame, batch_id: int) -> None:
+        p99_of(rows.withColumn("window_start", ws("time_ingest", interval))).write.mode("overwrite").parquet(
             batch_folder(out, batch_id)
         )
 
-    run_batches(lat, folder, "latency_p99", handle)
+    run_closed_windows(spark, lat, folder, "time_ingest", interval, score, delay)
     return out
 
 
