@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,11 +121,15 @@ def union_trade_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-topic keep/drop counts; dropped messages are quarantined beside the run."""
-    classified = quality.classify_messages(_t(spark, base_dir, "feed_messages"), _t(spark, base_dir, "symbols"), AS_OF)
-    classified = classified.persist()
+    # Nine topic jobs read the same messages: scan them once for this run.
+    messages = _t(spark, base_dir, "feed_messages").persist(StorageLevel.MEMORY_AND_DISK)
+    classified = quality.classify_messages(messages, _t(spark, base_dir, "symbols"), AS_OF)
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     quality.dropped_messages(classified).write.mode("overwrite").parquet(
         os.path.join(run_dir(spark, "quarantine"), "messages")
     )
+    classified.count()
+    messages.unpersist()
     return quality.feed_quality_report(classified)
 
 
