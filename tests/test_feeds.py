@@ -295,3 +295,34 @@ def test_more_feeds_match_plain_python(spark, data_root, name, job, brute, datas
     expected = brute(base)
     assert len(expected) > 0
     assert_same_rows(job(spark, base), expected)
+
+
+def test_loader_number_and_time_rules(spark):
+    from tickframe.sources.loaders import load_bar_messages, load_trade_messages
+
+    # Made-up topic messages covering the loader's defaults and skips.
+    payloads = [
+        (1, "market_data_raw", '{"symbol_id":"A-USD","price":"1.5","quantity":2,"time_exchange":"2026-03-02T01:00:00Z","sequence":7}'),
+        (2, "market_data_raw", '{"price":1,"time_exchange":"2026-03-02T01:00:00+02:00"}'),
+        (3, "market_data_raw", '{"symbol_id":"B-USD","price":null,"quantity":1}'),
+        (4, "market_data_raw", '{"symbol_id":"B-USD","price":"1,234.50","quantity":1}'),
+        (5, "market_data_raw", '{"symbol_id":"C-USD","price":" 2.5 ","quantity":"1e-3","time_exchange":"not-a-time","sequence":1.5}'),
+        (6, "market_data_raw", '[1,2]'),
+        (7, "ohlcv_1m", '{"symbol_id":"A-USD","open":1,"high":2,"low":0.5,"close":1.5,"volume":3,"window_end":"2026-03-02 01:01:00"}'),
+        (8, "ohlcv_1m", '{"symbol_id":"A-USD","close":"n/a","window_end":"2026-03-02T01:02:00Z"}'),
+        (9, "ohlcv_1m", '{"symbol_id":"A-USD","window_end":"2026-03-02T01:03:00"}'),
+    ]
+    m = spark.createDataFrame(
+        [(i, t, None, datetime(2026, 3, 2, tzinfo=timezone.utc), p) for i, t, p in payloads],
+        "msg_id bigint, topic string, msg_key string, received_at timestamp, payload string",
+    )
+    as_of = "2026-03-05T00:00:00Z"
+    trades = {r.symbol: r for r in load_trade_messages(m, as_of).collect()}
+    assert set(trades) == {"A-USD", "UNKNOWN", "C-USD"}
+    assert (trades["A-USD"].price, trades["A-USD"].quantity, trades["A-USD"].sequence) == (1.5, 2.0, 7)
+    assert trades["UNKNOWN"].quantity == 0.0 and trades["UNKNOWN"].timestamp == datetime(2026, 3, 1, 23, 0)
+    assert trades["C-USD"].price == 2.5 and trades["C-USD"].sequence is None
+    assert trades["C-USD"].timestamp == datetime(2026, 3, 5, 0, 0)
+    bars = sorted(load_bar_messages(m, as_of).collect(), key=lambda r: r.timestamp)
+    # The bar with "n/a" is skipped; a naive ISO time without zone falls back to as_of.
+    assert [(r.close, r.timestamp) for r in bars] == [(1.5, datetime(2026, 3, 2, 1, 1)), (0.0, datetime(2026, 3, 5, 0, 0))]
