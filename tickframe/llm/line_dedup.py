@@ -43,7 +43,9 @@ def drop_repeated_lines(
     keys = stored(keys, "line-keys")
 
     repeated = keys.groupBy("line").agg(F.count_distinct(F.struct("id")).alias("docs"), F.max("id").alias("keeper"))
-    drops = keys.join(repeated.where(F.col("docs") >= min_docs), "line").where(~F.col("id").eqNullSafe(F.col("keeper")))
+    # Stored first, so that the join can split a line that very many documents hold.
+    repeated = stored(repeated.where(F.col("docs") >= min_docs), "repeated-lines")
+    drops = keys.join(repeated, "line").where(~F.col("id").eqNullSafe(F.col("keeper")))
     drops = drops.groupBy(F.col("id").alias("drop_id"), F.col("row_key").alias("drop_key")).agg(
         F.sort_array(F.collect_set("at")).alias("drops")
     )
