@@ -69,7 +69,7 @@ def judge_urls(
     if words := {word.lower() for rule, _ in listed for word in rule.tokens()}:
         found = F.explode(F.array_distinct(F.regexp_extract_all(F.lower(url), F.lit(f"({TOKEN})"))))
         wanted = spark.createDataFrame([(w,) for w in sorted(words)], "word string")
-        counted = dict(pages.select(found.alias("word")).join(wanted, "word").groupBy("word").count().collect())
+        counted = dict(pages.select(found.alias("word")).join(F.broadcast(wanted), "word").groupBy("word").count().collect())
     filed = defaultdict(list)
     for at, (rule, group) in enumerate(listed):
         rarest = min(rule.tokens(), key=lambda w: (counted.get(w.lower(), 0), w), default=None)
