@@ -25,9 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before or state[0] == 0:
-            return edges.select(a.alias("node"), b.alias("component")).union(
-                edges.select(b.alias("node"), b.alias("component")).distinct()
-            )
+            roots = edges.select(b.alias("node"), b.alias("component")).distinct()
+            return stored(edges.select(a.alias("node"), b.alias("component")).union(roots), "components")
         before = state
         lowest = edges.union(edges.select(b, a)).toDF("b", "n").groupBy("b").agg(F.least(F.min("n"), b).alias("low"))
         large = edges.join(lowest, "b").select("a", F.col("low").alias("b"))

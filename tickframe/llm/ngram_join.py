@@ -65,8 +65,11 @@ def shingle_components(
     families = connected_components(_related(stored(nodes, "nodes"), similarity))
     members = families.withColumnRenamed("component", "family").join(nodes.drop("sketch"), "node")
     links = _links_in_families(docs, members, words, similarity)
-    groups = rows.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = rows.drop("sketch").join(connected_components(links), "node", "left")
+    groups = groups.withColumn("component", F.coalesce("component", "node"))
+    # Tables are stored before they are joined where a key may have very many rows, which the join can then split.
     smallest = groups.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    smallest = stored(smallest, "smallest")
     return groups.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
@@ -99,6 +102,7 @@ def _related(nodes: DataFrame, similarity: float) -> DataFrame:
     found = None
     while True:
         first = waiting.groupBy("bucket").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+        first = stored(first, "bucket-heads")
         pairs = stored(waiting.join(first, "bucket").where("node != b").withColumnRenamed("node", "a"), "bucket-pairs")
         known = nodes.select(F.col("node").alias("a"), "sketch")
         other = nodes.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b"))

@@ -52,6 +52,7 @@ def vector_components(vectors: DataFrame, cosine: float = 0.95, vector: str = "e
     groups = groups.join(connected_components(found.select("a", "b")), "node", "left")
     groups = groups.withColumn("component", F.coalesce("component", "node"))
     smallest = groups.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    smallest = stored(smallest, "smallest")
     groups = groups.join(smallest, "component").select("node", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
     result = rows.drop("vector").join(groups, "node", "left")
     component = F.when(F.col("node").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
