@@ -20,19 +20,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     partial aggregate, so no node's neighbours are ever gathered.
     """
     a, b = F.col("a"), F.col("b")
-    edges = edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
-    edges, before = stored(edges, "edges"), None
-    while True:
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before or state[0] == 0:
-            roots = edges.select(b.alias("node"), b.alias("component")).distinct()
-            return stored(edges.select(a.alias("node"), b.alias("component")).union(roots), "components")
-        before = state
+    edges = stored(edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "edges")
+    while not _are_stars(edges):
         lowest = edges.union(edges.select(b, a)).toDF("b", "n").groupBy("b").agg(F.least(F.min("n"), b).alias("low"))
         large = edges.join(lowest, "b").select("a", F.col("low").alias("b"))
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").select(F.when(b == F.col("low"), a).otherwise(b).alias("a"), F.col("low").alias("b"))
         edges = stored(small.where(a != b).distinct(), "edges")
+    roots = edges.select(b.alias("node"), b.alias("component")).distinct()
+    return stored(edges.select(a.alias("node"), b.alias("component")).union(roots), "components")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node has either one edge down, to its component's smallest node, or only edges up."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("down")).union(edges.select("b", F.lit(0)))
+    downs = ends.groupBy("node").agg(F.sum("down").alias("downs"), F.count("*").alias("n"))
+    return downs.where("downs > 0 and n > 1").isEmpty()
 
 
 def block_labels(linked: np.ndarray) -> np.ndarray:

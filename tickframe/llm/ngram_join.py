@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from math import log
+from itertools import combinations
+from math import ceil, log
 
 import numpy as np
 import pandas as pd
@@ -30,10 +31,12 @@ from tickframe.session import ship_package
 # them less than once in a million pairs.
 BUCKETS = 96
 # Documents of a bucket whose sketches agree less than FAMILY are not related;
-# up to AGAIN they are also tried with the bucket's next documents.
-FAMILY, AGAIN = 0.4, 0.6
+# up to AGAIN they are also tried with the bucket's other documents.
+FAMILY, AGAIN = 0.35, 0.5
+# Documents of a side of a large bucket, and rows that one task compares.
+SIDE, TASK_ROWS = 500, 20_000
 # A block of the product holds about so many documents and n-grams.
-BLOCK_ROWS, BLOCK_SHINGLES, COLUMNS = 1024, 1_000_000, 2048
+BLOCK_ROWS, BLOCK_SHINGLES, COLUMNS, RARE = 1024, 1_000_000, 1024, 8
 
 
 def shingle_components(
@@ -78,8 +81,8 @@ def shingle_components(
 def _related(nodes: DataFrame, similarity: float) -> DataFrame:
     """Edges that join every family of similar nodes, from buckets of equal sketch parts.
 
-    In each bucket all nodes are compared with the smallest; those unlike it
-    are left over and compared among themselves in the next step.
+    In each bucket all nodes are compared with the smallest; only those
+    unlike it are then compared among themselves.
     """
     width = max(1, min(SKETCH_SIZE // 4, round(log(0.25) / log(similarity)))) if similarity < 1 else SKETCH_SIZE // 4
     picks = np.random.default_rng(7).permuted(np.tile(np.arange(SKETCH_SIZE), (BUCKETS, 1)), axis=1)[:, :width]
@@ -98,22 +101,37 @@ def _related(nodes: DataFrame, similarity: float) -> DataFrame:
             one, two = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(len(batch), -1) for c in ("sketch", "sketch_b"))
             yield batch[["a", "b"]].assign(alike=(one == two).mean(axis=1) if len(batch) else 0.0)
 
-    waiting = nodes.select("node", "sketch").mapInPandas(buckets, "bucket long, node long")
-    found = None
-    while True:
-        first = waiting.groupBy("bucket").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-        first = stored(first, "bucket-heads")
-        pairs = stored(waiting.join(first, "bucket").where("node != b").withColumnRenamed("node", "a"), "bucket-pairs")
-        known = nodes.select(F.col("node").alias("a"), "sketch")
-        other = nodes.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b"))
-        compared = pairs.select("a", "b").distinct().join(known, "a").join(other, "b")
-        compared = stored(compared.mapInPandas(alike, "a long, b long, alike double"), "sketch-pairs")
-        related = compared.where(F.col("alike") >= FAMILY).select("a", "b")
-        found = related if found is None else found.union(related)
-        unlike = compared.where(F.col("alike") < AGAIN)
-        if unlike.isEmpty():
-            return found
-        waiting = pairs.join(unlike, ["a", "b"]).select("bucket", F.col("a").alias("node"))
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        """Edges that connect the similar nodes of each bucket, or of each pair of its sides."""
+        edges = [np.empty((0, 2), np.int64)]
+        for _, part in group.groupby(["bucket", "i", "j"]):
+            sketches, ids = np.frombuffer(b"".join(part.sketch), np.uint8).reshape(len(part), -1), part.node.to_numpy()
+            labels = block_labels(np.stack([(one == sketches).mean(axis=1) >= FAMILY for one in sketches]))
+            moved = labels != np.arange(len(labels))
+            edges.append(np.stack((ids[moved], ids[labels[moved]]), axis=1))
+        return pd.DataFrame(np.unique(np.concatenate(edges), axis=0), columns=["a", "b"])
+
+    placed = nodes.select("node", "sketch").mapInPandas(buckets, "bucket long, node long")
+    first = placed.groupBy("bucket").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    pairs = placed.join(stored(first, "bucket-heads"), "bucket").where("node != b").withColumnRenamed("node", "a")
+    pairs = stored(pairs, "bucket-pairs")
+    known = nodes.select(F.col("node").alias("a"), "sketch")
+    other = nodes.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b"))
+    compared = pairs.select("a", "b").distinct().join(known, "a").join(other, "b")
+    compared = stored(compared.mapInPandas(alike, "a long, b long, alike double"), "sketch-pairs")
+
+    rest = pairs.join(compared.where(F.col("alike") < AGAIN), ["a", "b"]).select("bucket", F.col("a").alias("node"))
+    rest = stored(rest, "unlike")
+    sizes = rest.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = stored(sizes.select("bucket", F.ceil(F.col("n") / SIDE).alias("sides")), "bucket-sizes")
+    # A large bucket is dealt into sides that are compared in pairs; a task takes as many small buckets as fit.
+    dealt = rest.join(sizes, "bucket").withColumn("side", F.pmod(F.xxhash64("node"), F.col("sides")))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)))
+    dealt = dealt.select("bucket", "node", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"))
+    tasks = ceil(dealt.count() / TASK_ROWS) or 1
+    dealt = dealt.join(nodes.select("node", "sketch"), "node")
+    dealt = dealt.groupBy(F.pmod(F.xxhash64("bucket", "i", "j"), F.lit(tasks)))
+    return compared.where(F.col("alike") >= FAMILY).select("a", "b").union(dealt.applyInPandas(compare, "a long, b long"))
 
 
 def _links_in_families(docs: DataFrame, members: DataFrame, words: int, similarity: float) -> DataFrame:
@@ -156,14 +174,20 @@ def linked_sets(sets: list[np.ndarray], limit: Fraction) -> np.ndarray:
     sizes = np.array([len(s) for s in sets], np.int64)
     overlap = np.zeros((len(sets), len(sets)), np.float32)
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row, shared = np.repeat(np.arange(len(sets)), sizes), count > 1
-    column, row = (np.cumsum(shared) - 1)[column[shared[column]]], row[shared[column]]
-    order = np.argsort(column, kind="stable")
-    column, row = column[order], row[order]
-    for at in range(0, int(shared.sum()), COLUMNS):
-        lo, hi = np.searchsorted(column, (at, at + COLUMNS))
+    rows = np.repeat(np.arange(len(sets)), sizes)[np.argsort(column, kind="stable")]
+    ends = np.cumsum(count)
+    for held in range(2, RARE + 1):  # n-grams of few sets add to a few pairs each
+        some = rows[ends[count == held][:, None] - np.arange(1, held + 1)]
+        for i, j in combinations(range(held), 2):
+            np.add.at(overlap, (some[:, i], some[:, j]), 1)
+    overlap += overlap.T
+    frequent = np.flatnonzero(count > RARE)
+    for at in range(0, len(frequent), COLUMNS):
         part = np.zeros((len(sets), COLUMNS), np.float32)
-        part[row[lo:hi], column[lo:hi] - at] = 1
+        for k, c in enumerate(frequent[at : at + COLUMNS]):
+            part[rows[ends[c] - count[c] : ends[c]], k] = 1
         overlap += part @ part.T
     # overlap / (a + b - overlap) >= limit, in whole numbers
-    return overlap.astype(np.int64) * (limit.numerator + limit.denominator) >= limit.numerator * np.add.outer(sizes, sizes)
+    linked = overlap.astype(np.int64) * (limit.numerator + limit.denominator) >= limit.numerator * np.add.outer(sizes, sizes)
+    np.fill_diagonal(linked, True)
+    return linked
