@@ -51,13 +51,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to a shared file system (HDFS, object
-    store); it is read from the session. Only when it is unset, as in local
-    tests, a fresh local folder is created and recorded in the session.
+    store); it is read from the session. Only when it is unset and all runs in
+    this process, as in tests, a fresh local folder is created and recorded.
     """
     global _LOCAL_ROOT
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         if _LOCAL_ROOT is None:
             _LOCAL_ROOT = tempfile.mkdtemp(prefix="tickframe-")
         root = _LOCAL_ROOT

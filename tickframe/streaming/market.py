@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.operators import bars, latency, market, risk
+from tickframe.operators import bars, market, risk
 from tickframe.sinks import topics
 from tickframe.sinks.hot_table import merge_batch
 from tickframe.streaming.runner import batch_folder, run_batches, start_available
@@ -196,10 +196,13 @@ def stream_latency_p99(
     from tickframe.functions.timeutil import window_start as ws
 
     out = os.path.join(folder, "p99")
-    lat = latency.positive_latency_s(stream).select("time_ingest", "latency")
+    # rows without a positive latency still move the newest time on
+    positive = F.col("time_ingest") > F.col("time_exchange")
+    seconds = (F.unix_micros("time_ingest") - F.unix_micros("time_exchange")) / F.lit(1_000_000.0)
+    lat = stream.filter(F.col("time_ingest").isNotNull()).select("time_ingest", F.when(positive, seconds).alias("latency"))
 
     def score(rows: DataFrame, batch_id: int) -> None:
-        p99_of(rows.withColumn("window_start", ws("time_ingest", interval))).write.mode("overwrite").parquet(
+        p99_of(rows.filter("latency is not null").withColumn("window_start", ws("time_ingest", interval))).write.mode("overwrite").parquet(
             batch_folder(out, batch_id)
         )
 
@@ -210,7 +213,11 @@ def stream_latency_p99(
 def clean_market_data(stream: DataFrame, folder: str, wash_tags=("wash",)) -> dict[str, str]:
     """The cleaned market-data job: drop wash trades, then 1-second and 1-minute bars,
     daily VWAP and a snappy archive of the clean rows, each its own checkpointed query."""
-    clean = market.filter_wash_trades(with_event_time(stream), list(wash_tags))
+    rows = with_event_time(stream)
+    tags = F.array(*[F.lit(t) for t in wash_tags]).cast("array<string>")
+    wash = F.coalesce(F.arrays_overlap("tags", tags), F.lit(False))
+    # A filter on the event time stays above the watermark, which wash trades then move on too.
+    clean = rows.filter(F.when(F.col("time_exchange") >= F.timestamp_micros(F.lit(-(10**16))), ~wash))
     started = {
         "bars_1s": start_available(bars.ohlcv_bars(clean, "1 second"), folder, "bars_1s"),
         "bars_1m": start_available(bars.ohlcv_bars(clean, "1 minute"), folder, "bars_1m"),

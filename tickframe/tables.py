@@ -80,6 +80,8 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(file).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
