@@ -17,6 +17,8 @@ from tickframe.session import ship_package
 
 ORDER, DISCOUNT, UNKNOWN = 4, 0.75, "und"
 _FACTORS = mix(np.arange(1, ORDER + 1, dtype=np.uint64)) | np.uint64(1)
+# Nats per symbol above a language's usual texts that it still takes; short texts and those with names or codes need them.
+MARGIN = 1.2
 # Symbols that are looked up at once.
 STEP = 1 << 18
 
@@ -174,7 +176,7 @@ def fit_languages(
         return model
     right, values = np.array([k for k, _ in known]), np.stack([e for _, e in known])
     own = values[np.arange(len(right)), right]
-    limits = np.array([own[right == k].mean() + max(8 * own[right == k].std(), 0.5) if (right == k).any() else np.inf for k in range(len(languages))])
+    limits = np.array([own[right == k].mean() + max(8 * own[right == k].std(), MARGIN) if (right == k).any() else np.inf for k in range(len(languages))])
 
     def loss(sharpness: float) -> float:
         return float(np.mean([-np.log(_shares(e, sharpness)[k] + 1e-9) for k, e in known]))
