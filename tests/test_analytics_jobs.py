@@ -28,8 +28,8 @@ def test_matches_sql(spark, data_root, name, job, sql, dataset):
     assert_same_rows(job(spark, base), duck(base, sql), rel=1e-9, abs_tol=1e-9)
 
 
-@pytest.mark.parametrize("small,accuracy", [(10, 100), (100_000, 10_000), (10, 2)])
-def test_order_statistics_are_exact(spark, small, accuracy):
+@pytest.mark.parametrize("resolution", [0, 1, 64, 100_000])
+def test_order_statistics_are_exact(spark, resolution):
     import numpy as np
     from pyspark.sql import functions as F
 
@@ -43,15 +43,30 @@ def test_order_statistics_are_exact(spark, small, accuracy):
         rows += [(g, float(v)) for v in vals]
     df = spark.createDataFrame(rows, "g string, x double")
     targets = [
-        Target("first", 0.0, lambda n: F.lit(1)),
-        Target("median", 0.5, lambda n: F.ceil(n / 2)),
-        Target("p99", 0.99, lambda n: F.ceil(n * 0.99)),
-        Target("last", 1.0, lambda n: n),
+        Target("first", lambda n: F.lit(1)),
+        Target("median", lambda n: F.ceil(n / 2)),
+        Target("p99", lambda n: F.ceil(n * 0.99)),
+        Target("last", lambda n: n),
     ]
-    got = {r.g: r for r in order_statistics(df, ["g"], "x", targets, accuracy, small).collect()}
+    got = {r.g: r for r in order_statistics(df, ["g"], "x", targets, resolution=resolution).collect()}
     for g in sizes:
         xs = np.sort([x for k, x in rows if k == g])
         n = len(xs)
         assert got[g].n == n
         for name, rank in (("first", 1), ("median", -(-n // 2)), ("p99", int(np.ceil(n * 0.99))), ("last", n)):
             assert got[g][name] == xs[rank - 1]
+
+
+def test_order_statistics_count_weights_and_order_infinities(spark):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from tickframe.operators.order_stats import Target, order_statistics
+
+    rows = [(None, 1.0, 2), (None, -math.inf, 1), (None, math.inf, 1), (None, math.nan, 1), (None, None, 9), ("nulls", None, 3)]
+    df = spark.createDataFrame(rows, "g string, x double, times int")
+    targets = [Target(f"r{i}", lambda n, i=i: F.lit(i)) for i in range(1, 7)]
+    [row] = order_statistics(df, ["g"], "x", targets, F.col("times")).collect()
+    assert row[:6] == (None, 5, -math.inf, 1.0, 1.0, math.inf)
+    assert math.isnan(row.r5) and row.r6 is None

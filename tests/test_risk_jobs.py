@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tickframe.operators import risk
+from tickframe.operators.order_stats import tail_means
 from tickframe.plans import risk_jobs as rj
 from tickframe.tables import read_table
 from tests.helpers import assert_same_rows, duck
@@ -36,9 +37,9 @@ def test_long_windows_match_sql(spark, sf_dir, interval, step):
     assert_same_rows(got, expected, rel=1e-7, abs_tol=1e-9)
 
 
-@pytest.mark.parametrize("small,accuracy", [(10, 100), (10, 10_000), (100_000, 10_000), (10, 2)])
-def test_tail_selection_is_exact(spark, small, accuracy):
-    """Band selection, direct ranking and the fallback all give the exact tail mean."""
+@pytest.mark.parametrize("resolution", [0, 1, 64, 100_000])
+def test_tail_selection_is_exact(spark, resolution):
+    """One bucket for all values, a few or very many: the tail mean is exact."""
     import math
 
     import numpy as np
@@ -51,7 +52,7 @@ def test_tail_selection_is_exact(spark, small, accuracy):
         vals = rng.normal(0, 1, n) if g != "ties" else np.round(rng.normal(0, 1, n), 1)
         rows += [(g, float(v)) for v in vals]
     df = spark.createDataFrame(rows, "g string, x double")
-    got = {r.g: (r.n, r.tail_mean) for r in risk.tail_means(df, ["g"], "x", 0.95, accuracy, small).collect()}
+    got = {r.g: (r.n, r.tail_mean) for r in tail_means(df, ["g"], "x", 0.95, resolution).collect()}
     for g in sizes:
         xs = np.sort(np.array([x for k, x in rows if k == g]))
         k = math.ceil((1 - 0.95) * len(xs))

@@ -25,7 +25,7 @@ from tickframe.functions.timeutil import interval_micros, window_start
 READING = ["sentiment_time", "source", "sentiment_score", "impact_score"]
 
 
-def align_sentiment(trades: DataFrame, sentiment: DataFrame, tolerance: str | None = None, bucket: str = "1 day") -> DataFrame:
+def align_sentiment(trades: DataFrame, sentiment: DataFrame, tolerance: str | None = None, bucket: str = "1 minute") -> DataFrame:
     t = trades.filter(F.col("time_exchange").isNotNull()).select(
         F.col("symbol_id").alias("symbol"),
         "sequence",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.timeutil import window_start
@@ -26,7 +26,7 @@ def _exclusive_rank(p: float):
 
 def _exclusive_targets(p: float, name: str) -> list[Target]:
     lo = _exclusive_rank(p)
-    return [Target(f"{name}_lo", p, lo), Target(f"{name}_hi", p, lambda n: lo(n) + 1)]
+    return [Target(f"{name}_lo", lo), Target(f"{name}_hi", lambda n: lo(n) + 1)]
 
 
 def _interpolate(p: float, name: str):
@@ -41,8 +41,8 @@ def latency_stats(trades: DataFrame) -> DataFrame:
     """Per exchange: n, min, max, mean, median, p95, p99 (exclusive method) and sample deviation, in ms.
 
     Moments are partial aggregates; the order statistics come from
-    :func:`order_statistics`, which ranks only narrow brackets of large
-    groups, so one busy exchange is not sorted in one task.
+    :func:`order_statistics`, which counts equal latencies, so one busy
+    exchange is not sorted in one task.
     """
     lat = latency_ms(trades)
     moments = lat.groupBy("exchange").agg(
@@ -52,8 +52,8 @@ def latency_stats(trades: DataFrame) -> DataFrame:
         F.stddev_samp("latency").alias("stddev_ms"),
     )
     targets = [
-        Target("mid_lo", 0.5, lambda n: F.floor((n + 1) / 2)),
-        Target("mid_hi", 0.5, lambda n: F.ceil((n + 1) / 2)),
+        Target("mid_lo", lambda n: F.floor((n + 1) / 2)),
+        Target("mid_hi", lambda n: F.ceil((n + 1) / 2)),
         *_exclusive_targets(0.95, "p95"),
         *_exclusive_targets(0.99, "p99"),
     ]
@@ -91,13 +91,13 @@ def latency_p99(trades: DataFrame, interval: str = "5 minutes", p: float = 0.99)
     return p99_of(lat, p)
 
 
-def p99_of(lat: DataFrame, p: float = 0.99) -> DataFrame:
-    """Exact p-quantile (linear interpolation at position p (n - 1)) of ``latency`` per ``window_start``."""
+def p99_of(lat: DataFrame, p: float = 0.99, weight: Column | None = None) -> DataFrame:
+    """Exact p-quantile (linear interpolation at position p (n - 1)) of ``latency`` per ``window_start``; a row counts ``weight`` times."""
     targets = [
-        Target("lo", p, lambda n: F.floor(F.lit(p) * (n - 1).cast("double")) + 1),
-        Target("hi", p, lambda n: F.ceil(F.lit(p) * (n - 1).cast("double")) + 1),
+        Target("lo", lambda n: F.floor(F.lit(p) * (n - 1).cast("double")) + 1),
+        Target("hi", lambda n: F.ceil(F.lit(p) * (n - 1).cast("double")) + 1),
     ]
-    ranks = order_statistics(lat, ["window_start"], "latency", targets)
+    ranks = order_statistics(lat, ["window_start"], "latency", targets, weight)
     pos = F.lit(p) * (F.col("n") - 1).cast("double")
     frac = pos - F.floor(pos)
     return ranks.select("window_start", "n", (F.col("lo") + frac * (F.col("hi") - F.col("lo"))).alias("p99_s"))

@@ -1,101 +1,104 @@
-"""Exact order statistics per group without sorting large groups in one task.
-
-For each group and requested rank, the value at that rank (1-based, in
-ascending order). Group sizes come from a partially aggregated count.
-Groups of at most ``small`` values are ranked directly. For a larger group
-a mergeable quantile sketch, built with partial aggregation, brackets every
-requested rank between ``lo`` and ``hi``; rows below ``lo`` are only
-counted, and only the rows inside the bracket, a small share of the group,
-are ranked. A large group where a bracket misses its rank is ranked in
-full, so the answer is exact in every case.
-
-The per-group tables joined back to the values hold one row per group;
-adaptive execution broadcasts them when their measured size allows.
+"""Exact order statistics and tail means per group, from counts of equal values.
+
+Equal values are counted first, with partial aggregation, and fall into
+buckets by their order of magnitude. A group has at most some thousand
+buckets, so running totals over them name the bucket that holds a rank. Only
+the distinct values of that bucket are put in order: no task sorts a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Buckets for every factor e between two values, and the size from which values are told apart by it.
+RESOLUTION, SMALLEST = 64, 1e-6
+
 
 @dataclass(frozen=True)
 class Target:
-    """A requested rank: ``rank(n)`` gives the 1-based rank from the group size, near fraction ``p``."""
+    """A requested rank: ``rank(n)`` gives the 1-based rank, in ascending order, from the group size."""
 
     name: str
-    p: float
     rank: Callable[[Column], Column]
 
 
+def _value_counts(values: DataFrame, keys: Sequence[str], value: str, weight: Column, resolution: int) -> DataFrame:
+    """How often (``_c``) each value (``_x``) occurs in its group, with its bucket (``_b``); nulls count 0."""
+    x = F.col(value)
+    bucket = F.floor(F.signum(x) * F.log1p(F.abs(x) / SMALLEST) * resolution)
+    bucket = F.when(F.isnan(x), F.lit(2**63 - 1)).otherwise(bucket)
+    rows = values.select(*keys, x.alias("_x"), bucket.alias("_b"), F.when(x.isNotNull(), weight).otherwise(0).alias("_w"))
+    return rows.groupBy(*keys, "_b", "_x").agg(F.sum("_w").alias("_c"))
+
+
+def _running_buckets(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Buckets with their count ``_t``, their sum ``_s``, the count ``_before`` them and the group's size ``_n``."""
+    total = F.sum(F.when(F.col("_c") > 0, F.col("_c") * F.col("_x")))
+    buckets = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_t"), total.alias("_s"))
+    group = Window.partitionBy(*keys)
+    upto = F.sum("_t").over(group.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))
+    return buckets.withColumn("_before", upto - F.col("_t")).withColumn("_n", F.sum("_t").over(group))
+
+
+def _holds(rank: Column) -> Column:
+    return (F.col("_before") < rank) & (rank <= F.col("_before") + F.col("_t"))
+
+
+def _inside(counts: DataFrame, spots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values of the buckets in ``spots``, with the count ``_upto`` each value per ``_name``."""
+    at = spots.select(*[F.col(k).alias(f"_at_{k}") for k in keys], F.col("_b").alias("_at_b"), "_n", "_name", "_need")
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_at_{k}")) for k in keys], F.col("_b") == F.col("_at_b"))
+    ascending = Window.partitionBy(*keys, "_b", "_name").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    return counts.join(at, same).withColumn("_upto", F.sum("_c").over(ascending))
+
+
 def order_statistics(
     values: DataFrame,
     keys: Sequence[str],
     value: str,
     targets: Sequence[Target],
-    accuracy: int = 10_000,
-    small: int = 50_000,
+    weight: Column | None = None,
+    resolution: int = RESOLUTION,
 ) -> DataFrame:
-    """Keys, ``n`` and one column per target holding the value at its rank (null when out of range)."""
-    keys = list(keys)
-    slack = 3.0 / accuracy
-    r = values.filter(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_x"))
-    counts = r.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    for t in targets:
-        counts = counts.withColumn(f"_r_{t.name}", t.rank(F.col("_n")).cast("long"))
-    rank_cols = [f"_r_{t.name}" for t in targets]
-    w = Window.partitionBy(*keys).orderBy("_x")
-
-    def ranked_full(groups: DataFrame) -> DataFrame:
-        ranked = r.join(groups, keys).withColumn("_i", F.row_number().over(w))
-        picks = [F.max(F.when(F.col("_i") == F.col(f"_r_{t.name}"), F.col("_x"))).alias(t.name) for t in targets]
-        return ranked.groupBy(*keys, "_n").agg(*picks).withColumnRenamed("_n", "n")
-
-    direct = ranked_full(counts.filter(F.col("_n") <= small))
-
-    large = counts.filter(F.col("_n") > small)
-    rl = r.join(large.select(*keys), keys)
-    fractions = []
-    for t in targets:
-        fractions += [max(0.0, t.p - slack), min(1.0, t.p + slack)]
-    sketch = rl.groupBy(*keys).agg(F.percentile_approx("_x", fractions, accuracy).alias("_q"))
-    bounds = large.join(sketch, keys)
-    for i, t in enumerate(targets):
-        bounds = bounds.withColumn(f"_lo_{t.name}", F.col("_q")[2 * i]).withColumn(f"_hi_{t.name}", F.col("_q")[2 * i + 1])
-    bounds = bounds.drop("_q")
-    j = rl.join(bounds, keys)
-    tallies = []
-    for t in targets:
-        lo, hi = F.col(f"_lo_{t.name}"), F.col(f"_hi_{t.name}")
-        tallies += [
-            F.count_if(F.col("_x") < lo).alias(f"_c_{t.name}"),
-            F.count_if((F.col("_x") >= lo) & (F.col("_x") <= hi)).alias(f"_b_{t.name}"),
-        ]
-    checked = bounds.join(j.groupBy(*keys).agg(*tallies), keys)
-    ok = F.lit(True)
-    for t in targets:
-        rk, c, b = F.col(f"_r_{t.name}"), F.col(f"_c_{t.name}"), F.col(f"_b_{t.name}")
-        ok = ok & (rk.isNull() | (rk < 1) | (rk > F.col("_n")) | ((c < rk) & (rk <= c + b)))
-    good = checked.filter(ok)
-
-    # Rows inside some bracket, tagged with each target whose bracket holds them.
-    tags = F.array(*[
-        F.when(
-            (F.col("_x") >= F.col(f"_lo_{t.name}")) & (F.col("_x") <= F.col(f"_hi_{t.name}")),
-            F.struct(F.lit(t.name).alias("t"), (F.col(f"_r_{t.name}") - F.col(f"_c_{t.name}")).alias("need")),
-        )
-        for t in targets
+    """Keys, ``n`` and one column per target holding the value at its rank (null when out of range).
+
+    ``weight`` is the number of times that a row counts, once by default.
+    Nulls are left out, and so are groups that hold nothing else.
+    """
+    counts = _value_counts(values, keys, value, F.lit(1) if weight is None else weight, resolution)
+    buckets = _running_buckets(counts, keys)
+    ranks = [(t.name, t.rank(F.col("_n")).cast("long")) for t in targets]
+    found = F.array(*[
+        F.when(_holds(rank), F.struct(F.lit(name).alias("name"), (rank - F.col("_before")).alias("need")))
+        for name, rank in ranks
     ])
-    band = rl.join(good, keys).select(*keys, "_x", F.explode(F.filter(tags, lambda e: e.isNotNull())).alias("_tag"))
-    wt = Window.partitionBy(*keys, "_tag.t").orderBy("_x")
-    band = band.withColumn("_i", F.row_number().over(wt)).filter(F.col("_i") == F.col("_tag.need"))
-    picks = [F.max(F.when(F.col("_tag.t") == t.name, F.col("_x"))).alias(t.name) for t in targets]
-    banded = good.select(*keys, F.col("_n").alias("n")).join(band.groupBy(*keys).agg(*picks), keys, "left")
-    banded = banded.select(*keys, "n", *[t.name for t in targets])
-
-    fallback = ranked_full(checked.filter(~ok).select(*keys, "_n", *rank_cols))
-    out = direct.unionByName(banded).unionByName(fallback)
-    return out
+    spots = buckets.select(*keys, "_b", "_n", F.inline(F.array_compact(found)).alias("_name", "_need"))
+    picked = _inside(counts, spots, keys).where("_upto - _c < _need and _need <= _upto")
+    groups = buckets.select(*keys, "_n", F.lit(None).cast("string").alias("_name"), F.lit(None).cast("double").alias("_x"))
+    columns = [F.max(F.when(F.col("_name") == t.name, F.col("_x"))).alias(t.name) for t in targets]
+    rows = picked.select(*keys, "_n", "_name", "_x").unionByName(groups).where("_n > 0")
+    return rows.groupBy(*keys, F.col("_n").alias("n")).agg(*columns)
+
+
+def tail_means(
+    values: DataFrame, keys: Sequence[str], value: str, confidence: float, resolution: int = RESOLUTION
+) -> DataFrame:
+    """Keys, ``n`` and ``tail_mean``, the mean of the k = ceil((1 - confidence) * n) lowest values (k in doubles).
+
+    Nulls are left out; a group that holds nothing else has n = 0 and no mean.
+    """
+    counts = _value_counts(values, keys, value, F.lit(1), resolution)
+    buckets = _running_buckets(counts, keys)
+    k = F.ceil(F.lit(1.0 - confidence) * F.col("_n").cast("double"))
+    spots = buckets.where(_holds(k)).select(*keys, "_b", "_n", F.lit("tail").alias("_name"), (k - F.col("_before")).alias("_need"))
+    taken = F.least(F.col("_c"), F.col("_need") - F.col("_upto") + F.col("_c"))
+    last = _inside(counts, spots, keys).select(*keys, "_n", F.when(taken > 0, taken * F.col("_x")).alias("_s"))
+    whole = buckets.select(*keys, "_n", F.when(F.col("_before") + F.col("_t") < k, F.col("_s")).alias("_s"))
+    sums = whole.unionByName(last).groupBy(*keys, "_n").agg(F.sum("_s").alias("_s"))
+    return sums.select(*keys, F.col("_n").alias("n"), F.when(F.col("_n") > 0, F.col("_s") / k).alias("tail_mean"))

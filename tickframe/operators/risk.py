@@ -9,8 +9,8 @@ arrays, and without putting a long window of a hot symbol into one task:
   summaries (:func:`_sequenced`);
 * volatility, liquidity and RSI are then plain aggregates with map-side
   partial aggregation;
-* the CVaR tail is an exact selection that ranks only a narrow band of
-  each large window (:func:`tail_means`).
+* the CVaR tail of a long window comes from counts of equal returns
+  (:func:`tickframe.operators.order_stats.tail_means`).
 
 RSI uses the closed form of Wilder's smoothing: with m changes, change i
 (1-based) weighs (13/14)^(m - max(i, 14)) / 14 in the final averages.
@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.ordering import event_order
 from tickframe.functions.timeutil import interval_micros, window_start
-from tickframe.session import checkpoint_root
-from tickframe.sources.symbols import bounded_broadcast
+from tickframe.operators.order_stats import tail_means
 
 RSI_PERIOD = 14
 
@@ -73,7 +72,7 @@ def _sequenced(trades: DataFrame, interval: str, sub_bucket: str) -> DataFrame:
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
         F.sum("_cnt").over(Window.partitionBy("symbol_id", "window_start")).alias("_n"),
     )
-    t = t.join(bounded_broadcast(carry), ["symbol_id", "window_start", "_sb"], "inner")
+    t = t.join(carry, ["symbol_id", "window_start", "_sb"], "inner")
     return t.select(
         "symbol_id",
         "time_exchange",
@@ -121,68 +120,6 @@ def _scored_ticks(trades: DataFrame, interval: str, sub_bucket: str) -> DataFram
     return t.withColumn("_w", F.when(F.col("_i") >= 2, F.pow(F.lit(decay), exponent) / F.lit(float(RSI_PERIOD))))
 
 
-def tail_means(
-    values: DataFrame, keys: list[str], value: str, confidence: float, accuracy: int = 10_000, small: int = 50_000
-) -> DataFrame:
-    """Exact mean of the k = ceil((1 - confidence) * n) lowest values per group (k in doubles).
-
-    Group sizes come from a partially aggregated count. Groups of at most
-    ``small`` values are ranked directly. Larger groups avoid a full sort:
-    a mergeable quantile sketch brackets the k-th value in ``[lo, hi]``;
-    values below ``lo`` are summed as plain aggregates and only the band
-    ``[lo, hi]``, a small share of the group, is ranked. A large group
-    whose bracket misses the k-th value is ranked in full. The per-group
-    tables joined back to the values hold one row per group, and adaptive
-    execution broadcasts them when their measured size allows.
-    Returns keys, ``n`` and ``tail_mean``.
-    """
-    c = float(confidence)
-    tail = 1.0 - c
-    slack = 3.0 / accuracy
-    r = values.filter(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_x"))
-    counts = r.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_k", F.ceil(F.lit(tail) * F.col("_n").cast("double"))
-    )
-    w = Window.partitionBy(*keys).orderBy("_x")
-
-    def ranked_sum(rows: DataFrame, limit_col: str) -> DataFrame:
-        top = rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= F.col(limit_col))
-        return top.groupBy(*keys).agg(F.sum("_x").alias("_s"))
-
-    small_groups = counts.filter(F.col("_n") <= small)
-    direct = ranked_sum(r.join(small_groups, keys), "_k").join(small_groups, keys).select(
-        *keys, F.col("_n").alias("n"), (F.col("_s") / F.col("_k")).alias("tail_mean")
-    )
-
-    large = counts.filter(F.col("_n") > small)
-    rl = r.join(large.select(*keys), keys)
-    sketch = rl.groupBy(*keys).agg(
-        F.percentile_approx("_x", [max(0.0, tail - slack), min(1.0, tail + slack)], accuracy).alias("_q")
-    )
-    bounds = large.join(sketch, keys).select(*keys, "_n", "_k", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-    j = rl.join(bounds, keys)
-    parts = j.groupBy(*keys).agg(
-        F.count_if(F.col("_x") < F.col("_lo")).alias("_c_lo"),
-        F.coalesce(F.sum(F.when(F.col("_x") < F.col("_lo"), F.col("_x"))), F.lit(0.0)).alias("_s_lo"),
-        F.count_if((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))).alias("_c_band"),
-    )
-    checked = bounds.join(parts, keys)
-    ok = (F.col("_c_lo") <= F.col("_k")) & (F.col("_c_lo") + F.col("_c_band") >= F.col("_k"))
-    good = checked.filter(ok).select(*keys, "_n", "_k", "_c_lo", "_s_lo", "_lo", "_hi")
-    band = rl.join(good, keys).filter((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
-    band = band.withColumn("_need", F.col("_k") - F.col("_c_lo"))
-    banded = good.join(ranked_sum(band, "_need"), keys, "left").select(
-        *keys,
-        F.col("_n").alias("n"),
-        ((F.col("_s_lo") + F.coalesce("_s", F.lit(0.0))) / F.col("_k")).alias("tail_mean"),
-    )
-    missed = checked.filter(~ok).select(*keys, "_n", "_k")
-    fallback = ranked_sum(r.join(missed, keys), "_k").join(missed, keys).select(
-        *keys, F.col("_n").alias("n"), (F.col("_s") / F.col("_k")).alias("tail_mean")
-    )
-    return direct.unionByName(banded).unionByName(fallback)
-
-
 def _window_aggs() -> list:
     gain = F.greatest(F.col("_d"), F.lit(0.0))
     loss = F.greatest(-F.col("_d"), F.lit(0.0))
@@ -220,8 +157,8 @@ def window_risk(
     Windows no longer than ``sub_bucket`` are scored inside one
     ``(symbol, window)`` partitioning: the CVaR tail is a rank within that
     partitioning, so the job has a single shuffle. Longer windows use the
-    two-level scan and the band selection of :func:`tail_means`, so a hot
-    symbol's long window is never sorted in one task.
+    two-level scan and :func:`tail_means`, so a hot symbol's long window is
+    never sorted in one task.
     """
     scored = _scored_ticks(trades, interval, sub_bucket)
     keys = ["symbol_id", "window_start"]
@@ -236,11 +173,6 @@ def window_risk(
         aggs = aggs + [F.when(F.count("_sr") > 0, F.sum("_tail") / k_final).alias("cvar")]
         g = scored.groupBy(*keys).agg(*aggs)
     else:
-        if with_cvar and valid:
-            # The scored ticks feed the aggregates and several tail branches:
-            # compute them once into the shared checkpoint folder.
-            checkpoint_root(scored.sparkSession)
-            scored = scored.checkpoint()
         g = scored.groupBy(*keys).agg(*aggs)
         if with_cvar and valid:
             tails = tail_means(scored, keys, "_sr", confidence).select(*keys, F.col("tail_mean").alias("cvar"))
@@ -273,7 +205,12 @@ def liquidity_score(trades: DataFrame, interval: str = "1 minute") -> DataFrame:
 
 
 def cvar_returns(trades: DataFrame, interval: str = "1 day", confidence: float = 0.95) -> DataFrame:
-    return window_risk(trades, interval, confidence).select("symbol_id", "window_end", "returns", "cvar")
+    """Number of simple returns per symbol and window, and the mean of the lowest (1 - confidence) of them."""
+    valid = 0.0 < confidence < 1.0
+    tails = tail_means(tick_returns(trades, interval), ["symbol_id", "window_start"], "simple_return", confidence if valid else 0.5)
+    end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(interval_micros(interval)))
+    cvar = F.col("tail_mean") if valid else F.lit(None).cast("double")
+    return tails.select("symbol_id", end.alias("window_end"), F.col("n").alias("returns"), cvar.alias("cvar"))
 
 
 def cvar_prices(trades: DataFrame, interval: str = "1 minute") -> DataFrame:

@@ -30,7 +30,6 @@ from pyspark.sql import types as T
 from tickframe.functions.timeutil import interval_micros, window_start
 from tickframe.operators.chunks import gap_chunks
 from tickframe.session import checkpoint_root, ship_package
-from tickframe.sources.symbols import bounded_broadcast
 
 # The bootstrap administrator: never limited or charged.
 EXEMPT_USER = "00000000-0000-0000-0000-000000000000"
@@ -53,7 +52,7 @@ def entitlements(keys: DataFrame, subscriptions: DataFrame, tiers: DataFrame) ->
     sub = subscriptions.groupBy("user_id").agg(
         F.max_by(F.struct("tier_id", "credits_remaining"), F.struct("tier_id", "credits_remaining")).alias("_s")
     ).select("user_id", F.col("_s.tier_id").alias("tier_id"), F.col("_s.credits_remaining").alias("credits_remaining"))
-    tier = bounded_broadcast(tiers.select(F.col("id").alias("tier_id"), "rate_limit_per_second", "ds_mode_enabled"))
+    tier = tiers.select(F.col("id").alias("tier_id"), "rate_limit_per_second", "ds_mode_enabled")
     ent = active.join(sub, "user_id", "inner").join(tier, "tier_id", "inner")
     return ent.select(
         "key_hash",
@@ -72,7 +71,7 @@ def resolve_entitlements(
 
     ``keep`` names extra request columns to carry through.
     """
-    ent = bounded_broadcast(entitlements(keys, subscriptions, tiers))
+    ent = entitlements(keys, subscriptions, tiers)
     r = requests.withColumn("key_hash", F.sha2(F.col("api_key"), 256))
     j = r.join(ent, "key_hash", "left")
     status = (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import bars, risk
+from tickframe.operators.latency import p99_of
 from tickframe.sinks import topics
 from tickframe.sinks.hot_table import merge_batch
 from tickframe.streaming.runner import batch_folder, run_batches, start_available
@@ -70,34 +71,26 @@ BAR_SCHEMA = "symbol_id string, window_end timestamp, open double, high double,
 def stream_risk_fanout(spark: SparkSession, stream: DataFrame, folder: str, interval: str = "1 minute") -> dict[str, str]:
     """One windowed trade stream feeding three sinks: risk topic, bar topic and bar archive.
 
-    Each closed window is computed once per micro-batch from staged ticks
-    (:func:`run_closed_windows`) with the array-free operators, and the
-    same result feeds every sink. Sinks write per-batch folders, so a
-    replayed batch overwrites its own output.
+    The watermark hands over each closed window once, as a bar with its
+    ordered ticks, and the same rows feed every sink. Sinks write per-batch
+    folders, so a replayed batch overwrites its own output.
     """
     sinks = {
         "metrics_topic": os.path.join(folder, "metrics_topic"),
         "bars_topic": os.path.join(folder, "bars_topic"),
         "bar_archive": os.path.join(folder, "bar_archive"),
     }
-    ticks = stream.filter(F.col("time_exchange").isNotNull())
 
-    def score(rows: DataFrame, batch_id: int) -> None:
-        rows = rows.persist()
-        scored = risk.risk_metrics(rows, interval)
+    def publish(closed: DataFrame, batch_id: int) -> None:
+        closed = closed.persist()
+        scored = risk.risk_from_history(closed)
+        bar_rows = closed.drop("price_history", "vol_history")
         topics.to_messages(scored, "symbol_id").write.mode("overwrite").json(batch_folder(sinks["metrics_topic"], batch_id))
-        bar_rows = bars.ohlcv_bars(rows, interval).select(
-            "symbol_id",
-            (F.col("window_start") + F.expr(f"INTERVAL {interval}")).alias("window_end"),
-            "open", "high", "low", "close", "volume",
-        )
-        bar_rows = bar_rows.persist()
         topics.to_messages(bar_rows, "symbol_id").write.mode("overwrite").json(batch_folder(sinks["bars_topic"], batch_id))
         topics.archive_json(bar_rows, batch_folder(sinks["bar_archive"], batch_id), mode="overwrite")
-        bar_rows.unpersist()
-        rows.unpersist()
+        closed.unpersist()
 
-    run_closed_windows(spark, ticks, folder, "time_exchange", interval, score)
+    run_batches(bars.ohlcv_history(with_event_time(stream), interval), folder, "risk", publish)
     return sinks
 
 
@@ -107,106 +100,30 @@ def read_topic(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return m.select(F.from_json("value", schema, {"timestampFormat": topics.ISO_MICROS}).alias("r")).select("r.*")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def run_closed_windows(
-    spark: SparkSession,
-    stream: DataFrame,
-    folder: str,
-    time_col: str,
-    interval: str,
-    score,
-    delay: str = WATERMARK_DELAY,
-) -> None:
-    """Stage a stream's rows per window and score each window once, when the watermark closes it.
-
-    Every micro-batch appends its rows to a staging table partitioned by
-    window (per-batch folders, so a replayed batch rewrites its own files),
-    then calls ``score(rows, batch_id)`` with the staged rows of exactly the
-    windows that closed in this batch: those ending at or before the newest
-    time seen minus ``delay``, and not closed before. As with Spark's
-    watermark, a row whose window was already closed by the watermark in
-    force when it arrived is dropped. Open windows are never held in
-    streaming state, so a busy window costs only its staged files.
-    """
-    from tickframe.functions.timeutil import interval_micros
-
-    step, lag = interval_micros(interval), interval_micros(delay)
-    # Staged files are partitioned by hour (or by window when windows are
-    # longer), which keeps the file count low and still prunes reads.
-    part = max(step, interval_micros("1 hour"))
-    staged, marks = os.path.join(folder, "staged"), os.path.join(folder, "marks")
-
-    def seen_before(batch_id: int):
-        if not _exists(spark, marks):
-            return None
-        m = spark.read.parquet(marks).filter(F.col("batch_id") < batch_id)
-        return m.agg(F.max("max_us")).first()[0]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        before = seen_before(batch_id)
-        rows = batch.withColumn("_us", F.unix_micros(time_col))
-        rows = rows.withColumn("window_us", F.col("_us") - F.pmod(F.col("_us"), F.lit(step)))
-        rows = rows.withColumn("stage_us", F.col("window_us") - F.pmod(F.col("window_us"), F.lit(part)))
-        if before is not None:
-            rows = rows.filter(F.col("window_us") + F.lit(step) > F.lit(before - lag))
-        rows = rows.persist()
-        rows.drop("_us").sortWithinPartitions("stage_us").write.mode("overwrite").partitionBy("stage_us").parquet(
-            batch_folder(staged, batch_id)
-        )
-        top = rows.agg(F.max("_us")).first()[0]
-        rows.unpersist()
-        known = [v for v in (before, top) if v is not None]
-        newest = max(known) if known else None
-        spark.createDataFrame([(batch_id, newest)], "batch_id long, max_us long").write.mode("overwrite").parquet(
-            batch_folder(marks, batch_id)
-        )
-        if newest is None or not _exists(spark, staged):
-            return
-        # The stage_us predicates prune the staged files to the hours closing now.
-        hi = newest - lag
-        closing = spark.read.parquet(staged).filter(
-            (F.col("window_us") + F.lit(step) <= F.lit(hi)) & (F.col("stage_us") <= F.lit(hi))
-        )
-        if before is not None:
-            lo = before - lag
-            closing = closing.filter(
-                (F.col("window_us") + F.lit(step) > F.lit(lo)) & (F.col("stage_us") + F.lit(part) + F.lit(step) > F.lit(lo))
-            )
-        score(closing.drop("batch", "window_us", "stage_us"), batch_id)
-
-    run_batches(stream, folder, "closed_windows", handle)
-
-
 def stream_latency_p99(
     spark: SparkSession, stream: DataFrame, folder: str, interval: str = "5 minutes", delay: str = WATERMARK_DELAY
 ) -> str:
     """Windowed exact p99 of positive ingestion latency on ingest time, each window emitted once.
 
-    Rather than keeping every latency of an open window in streaming state,
-    closed windows are scored from staged rows with the bracketed
-    order-statistic selection (:func:`run_closed_windows`). Returns the
-    output folder.
+    The state counts equal latencies of the open windows; the watermark hands
+    over a window's counts when it closes, and they are ranked then. Returns
+    the output folder.
     """
-    from tickframe.operators.latency import p99_of
-    from tickframe.functions.timeutil import window_start as ws
-
     out = os.path.join(folder, "p99")
-    # rows without a positive latency still move the newest time on
+    # Rows without a positive latency still move the watermark on, so they are counted as null.
     positive = F.col("time_ingest") > F.col("time_exchange")
     seconds = (F.unix_micros("time_ingest") - F.unix_micros("time_exchange")) / F.lit(1_000_000.0)
-    lat = stream.filter(F.col("time_ingest").isNotNull()).select("time_ingest", F.when(positive, seconds).alias("latency"))
+    counts = (
+        with_event_time(stream, "time_ingest", delay)
+        .groupBy(F.window("time_ingest", interval).alias("w"), F.when(positive, seconds).alias("latency"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.col("w.start").alias("window_start"), "latency", "rows")
+    )
 
-    def score(rows: DataFrame, batch_id: int) -> None:
-        p99_of(rows.filter("latency is not null").withColumn("window_start", ws("time_ingest", interval))).write.mode("overwrite").parquet(
-            batch_folder(out, batch_id)
-        )
+    def rank(closed: DataFrame, batch_id: int) -> None:
+        p99_of(closed, weight=F.col("rows")).write.mode("overwrite").parquet(batch_folder(out, batch_id))
 
-    run_closed_windows(spark, lat, folder, "time_ingest", interval, score, delay)
+    run_batches(counts, folder, "p99", rank)
     return out
 
 
