@@ -4,10 +4,14 @@ import math
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickframe.operators.instruments import check_precision
 from tickframe.sinks.export import export_history
 from tickframe.streaming import market
+from tickframe.streaming.routing import by_bucket
+from tickframe.streaming.runner import run_available
+from tickframe.streaming.stateful import stream_rate_limits
 from tickframe.tables import SCHEMAS, stream_table
 
 START = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -52,6 +56,32 @@ def test_prices_beyond_decimals_are_reported_and_limit_zero_holds(spark, tmp_pat
     assert export_history(spark, trades, symbols, "BTC-USD", f"{tmp_path}/x", limit=0).count() == 0
 
 
+@pytest.mark.parametrize("files_at_once", [1, 100])
+def test_rate_limits_do_not_depend_on_the_batches(spark, tmp_path, files_at_once):
+    """Made-up requests with a limit of two a second; some arrive a day late, and the stream stops halfway."""
+    schema = "sequence long, user_id string, timestamp timestamp, status int, rate_limit int"
+    day = 86_400
+    seconds = [day, day + 0.5, 0.1, day + 0.9, 0.2, 0.3, day + 1.2, 1.15, day + 1.3]
+    (tmp_path / "in").mkdir()
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_at_once).parquet(f"{tmp_path}/in")
+    order = F.struct(F.timestamp_micros(F.col("sequence")).alias("modified"), F.lit("").alias("path"), F.lit(0).alias("row"))
+    for part in (range(0, 5), range(5, 9)):
+        for i in part:
+            row = (i, "u", START + timedelta(seconds=seconds[i]), 200, 2)
+            spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        path = run_available(stream_rate_limits(stream.withColumn("_file_order", order)), f"{tmp_path}/out", "statuses")
+    got = [r.status for r in spark.read.parquet(path).orderBy("sequence").collect()]
+    assert got == [200, 200, 200, 429, 200, 429, 200, 200, 429]
+
+
+def test_old_subscriptions_take_no_more_buckets(spark):
+    hour = timedelta(hours=1)
+    rows = [("c", "old", START - 9000 * hour, None), ("c", "new", START, None), ("c", "over", START - hour, START)]
+    intervals = spark.createDataFrame(rows, "connection_id string, element string, since timestamp, until timestamp")
+    found = by_bucket(intervals, START, START + hour, 3_600_000_000).groupBy("element").count().collect()
+    assert sorted(found) == [("new", 2), ("old", 2)]
+
+
 def test_a_cluster_needs_a_shared_folder(monkeypatch):
     from tickframe import session
 

@@ -65,7 +65,8 @@ def rate_limit_state(window_us: int, lateness_us: int):
 
     Requests are handled in file order. Admitted times are kept while they
     can still fall inside the window of a request arriving up to
-    ``lateness`` behind the newest time seen.
+    ``lateness`` behind the newest time seen. They expire request by request,
+    so the cut into micro-batches changes nothing.
     """
 
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -85,8 +86,8 @@ def rate_limit_state(window_us: int, lateness_us: int):
             else:
                 statuses.append(429)
             max_seen = max(max_seen, t)
-        horizon = max_seen - window_us - lateness_us
-        admitted = admitted[bisect.bisect_right(admitted, horizon):]
+            if admitted and admitted[0] <= max_seen - window_us - lateness_us:
+                del admitted[: bisect.bisect_right(admitted, max_seen - window_us - lateness_us)]
         state.update((admitted, max_seen))
         yield pd.DataFrame(
             {
@@ -100,7 +101,7 @@ def rate_limit_state(window_us: int, lateness_us: int):
     return fn
 
 
-def stream_rate_limits(resolved: DataFrame, window_us: int = 1_000_000, lateness_us: int = 3_600_000_000, exempt: str = "") -> DataFrame:
+def stream_rate_limits(resolved: DataFrame, window_us: int = 1_000_000, lateness_us: int = 3 * 86_400_000_000, exempt: str = "") -> DataFrame:
     """Live per-user rate limit over a resolved request stream; 401 and exempt rows pass unchanged.
 
     ``resolved`` carries ``_file_order``, a struct (modified, path, row) giving
