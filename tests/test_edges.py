@@ -74,6 +74,18 @@ def test_rate_limits_do_not_depend_on_the_batches(spark, tmp_path, files_at_once
     assert got == [200, 200, 200, 429, 200, 429, 200, 200, 429]
 
 
+def test_rate_limits_keep_each_status_with_its_request(spark, tmp_path):
+    """Made-up requests that lie in the reverse of their file order; every other one is refused."""
+    rows = [(i, "u", START + timedelta(seconds=i), 200 + 203 * (i % 2), 9) for i in range(9, -1, -1)]
+    schema = "sequence long, user_id string, timestamp timestamp, status int, rate_limit int"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/in")
+    order = F.struct(F.lit(START).alias("modified"), F.lit("").alias("path"), F.col("sequence").alias("row"))
+    stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/in").withColumn("_file_order", order)
+    path = run_available(stream_rate_limits(stream), f"{tmp_path}/out", "statuses")
+    got = {r.sequence: r.status for r in spark.read.parquet(path).collect()}
+    assert got == {r[0]: r[3] for r in rows}
+
+
 def test_old_subscriptions_take_no_more_buckets(spark):
     hour = timedelta(hours=1)
     rows = [("c", "old", START - 9000 * hour, None), ("c", "new", START, None), ("c", "over", START - hour, START)]

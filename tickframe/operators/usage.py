@@ -72,7 +72,7 @@ def resolve_entitlements(
 
     ``keep`` names extra request columns to carry through.
     """
-    ent = bounded_broadcast(entitlements(keys, subscriptions, tiers))
+    ent = entitlements(keys, subscriptions, tiers)
     r = requests.withColumn("key_hash", F.sha2(F.col("api_key"), 256))
     j = r.join(ent, "key_hash", "left")
     status = (
@@ -291,7 +291,7 @@ def credit_ledger(resolved: DataFrame, window: str = "1 second") -> DataFrame:
         "endpoint",
         "status",
         F.lit(0).alias("charged"),
-        F.col("credits_remaining").cast("int").alias("balance_after"),
+        F.coalesce("credits_remaining", F.lit(0)).cast("int").alias("balance_after"),
     )
     return out.unionByName(ex)
 

@@ -74,7 +74,7 @@ def rate_limit_state(window_us: int, lateness_us: int):
             admitted, max_seen = sorted(state.get[0]), int(state.get[1])
         else:
             admitted, max_seen = [], -(2**62)
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["_fo_m", "_fo_p", "_fo_r"], kind="stable")
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["_fo_m", "_fo_p", "_fo_r"], ignore_index=True)
         statuses = []
         for t, limit, status in zip(pdf["_us"], pdf["rate_limit"], pdf["status"]):
             t = int(t)
