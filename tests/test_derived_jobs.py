@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators import defi, derivatives, instruments, latency, market
 from tickframe.plans import analytics_jobs as aj
+from tickframe.plans import cli, market_jobs, storage_jobs
 from tickframe.plans import sink_jobs as sk
 from tickframe.plans.defaults import AS_OF
 from tickframe.sinks.export import PrecisionError, export_history
@@ -59,6 +60,7 @@ def test_impermanent_loss_rolling(spark, data_root, dataset):
                 rows.append((sym, ts, _il(c, entry), entry, c))
     expected = pd.DataFrame(rows, columns=["symbol", "timestamp", "il_score", "entry_price", "current_price"])
     assert_same_rows(aj.impermanent_loss_rolling_rows(spark, base), expected)
+    assert_same_rows(storage_jobs.impermanent_loss_rolling(spark, base), expected)
 
 
 def test_il_known_values(spark):
@@ -306,7 +308,8 @@ def test_project_packets(spark, sf_dir):
     assert_same_rows(feed_jobs.project_packets(spark, sf_dir), pd.DataFrame(rows, columns=cols))
 
 
-def test_topic_readers_round_trip(spark, sf_dir):
+def test_topic_readers_round_trip(spark, sf_dir, tmp_path):
+    from tickframe.sinks.topics import to_messages, write_messages
     from tickframe.sources.topics import read_bars, read_trades
 
     msgs = sk.publish_trades_topic(spark, sf_dir)
@@ -314,8 +317,20 @@ def test_topic_readers_round_trip(spark, sf_dir):
     back = read_trades(spark, path)
     ticks = read_table(spark, sf_dir, "trade_ticks")
     assert back.exceptAll(ticks).count() == 0 and ticks.exceptAll(back).count() == 0
-    bars_path = sk.archive_bars_json(spark, sf_dir).inputFiles()[0].rsplit("/", 1)[0]
-    assert read_bars(spark, bars_path, stream=False).columns[1] == "window_end"
+    bars = sk.archive_bars_json(spark, sf_dir)
+    write_messages(to_messages(bars, "symbol_id"), f"{tmp_path}/bars")
+    assert_same_rows(read_bars(spark, f"{tmp_path}/bars", stream=False), bars.toPandas())
+
+
+def test_jobs_take_parameters_from_the_command_line(spark, sf_dir):
+    job = cli.jobs()["historical_trades"]
+    given = cli.job_parameters(job, ["symbol=ETH-USD", "limit=7", "end=2026-03-03T00:00:00Z"])
+    assert given == {"symbol": "ETH-USD", "limit": 7, "end": "2026-03-03T00:00:00Z"}
+    sql = "SELECT sequence FROM trade_ticks WHERE symbol_id = 'ETH-USD' AND time_exchange < '2026-03-03' ORDER BY time_exchange DESC, sequence DESC LIMIT 7"
+    assert [r.sequence for r in job(spark, sf_dir, **given).orderBy("rank").collect()] == duck(sf_dir, sql).sequence.tolist()
+    assert cli.job_parameters(market_jobs.market_health, ["as_of=now"])["as_of"] > "2026"
+    with pytest.raises(SystemExit, match="no parameter"):
+        cli.job_parameters(job, ["price=1"])
 
 
 def test_trailing_prunes_day_partitions(spark, sf_dir, tmp_path):

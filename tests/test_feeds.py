@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from tickframe.plans import feed_jobs as fj
+from tickframe.plans import storage_jobs
 from tickframe.plans.defaults import AS_OF
 from tests.helpers import assert_same_rows
 
@@ -326,3 +327,11 @@ def test_loader_number_and_time_rules(spark):
     bars = sorted(load_bar_messages(m, as_of).collect(), key=lambda r: r.timestamp)
     # The bar with "n/a" is skipped; a naive ISO time without zone falls back to as_of.
     assert [(r.close, r.timestamp) for r in bars] == [(1.5, datetime(2026, 3, 2, 1, 1)), (0.0, datetime(2026, 3, 5, 0, 0))]
+
+
+STORED = {name: brute for name, _, brute in CASES + MORE if hasattr(storage_jobs, name)}
+
+
+@pytest.mark.parametrize("name", STORED)
+def test_stored_tables_match_plain_python(spark, sf_dir, name):
+    assert_same_rows(getattr(storage_jobs, name)(spark, sf_dir), STORED[name](sf_dir))

@@ -49,10 +49,10 @@ def squeeze_signal(spark: SparkSession, base_dir: str) -> DataFrame:
     return derivatives.squeeze_signal(_t(spark, base_dir, "liquidations"), 100, 2.0)
 
 
-def squeeze_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def squeeze_report(spark: SparkSession, base_dir: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
     return derivatives.squeeze_report(
         _t(spark, base_dir, "liquidations"), _t(spark, base_dir, "open_interest"), _t(spark, base_dir, "trade_ticks"),
-        DEFAULT_SYMBOL,
+        symbol,
     )
 
 
@@ -124,12 +124,11 @@ def feed_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     # Nine topic jobs read the same messages: scan them once for this run.
     messages = _t(spark, base_dir, "feed_messages").persist(StorageLevel.MEMORY_AND_DISK)
     classified = quality.classify_messages(messages, _t(spark, base_dir, "symbols"), AS_OF)
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    quality.dropped_messages(classified).write.mode("overwrite").parquet(
-        os.path.join(run_dir(spark, "quarantine"), "messages")
-    )
-    classified.count()
+    folder = run_dir(spark, "quarantine")
+    classified.write.parquet(os.path.join(folder, "classified"))
     messages.unpersist()
+    classified = spark.read.schema(classified.schema).parquet(os.path.join(folder, "classified"))
+    quality.dropped_messages(classified).write.parquet(os.path.join(folder, "messages"))
     return quality.feed_quality_report(classified)
 
 

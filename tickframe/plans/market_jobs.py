@@ -13,36 +13,36 @@ def _ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "trade_ticks")
 
 
-def ohlcv_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    return bars.ohlcv_bars(_ticks(spark, base_dir), "1 minute")
+def ohlcv_bars(spark: SparkSession, base_dir: str, interval: str = "1 minute") -> DataFrame:
+    return bars.ohlcv_bars(_ticks(spark, base_dir), interval)
 
 
-def ohlcv_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return bars.ohlcv_history(_ticks(spark, base_dir), "1 minute")
+def ohlcv_history(spark: SparkSession, base_dir: str, interval: str = "1 minute") -> DataFrame:
+    return bars.ohlcv_history(_ticks(spark, base_dir), interval)
 
 
-def ohlcv_minmax(spark: SparkSession, base_dir: str) -> DataFrame:
-    return bars.ohlcv_minmax(_ticks(spark, base_dir), "1 minute")
+def ohlcv_minmax(spark: SparkSession, base_dir: str, interval: str = "1 minute") -> DataFrame:
+    return bars.ohlcv_minmax(_ticks(spark, base_dir), interval)
 
 
 def vwap_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return bars.vwap_daily(_ticks(spark, base_dir))
 
 
-def vwap_minute(spark: SparkSession, base_dir: str) -> DataFrame:
-    return bars.vwap_minute(_ticks(spark, base_dir), "1 minute")
+def vwap_minute(spark: SparkSession, base_dir: str, interval: str = "1 minute") -> DataFrame:
+    return bars.vwap_minute(_ticks(spark, base_dir), interval)
 
 
 def symbol_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return market.symbol_stats(_ticks(spark, base_dir))
 
 
-def trade_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return market.trade_counts(_ticks(spark, base_dir), AS_OF)
+def trade_counts(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return market.trade_counts(_ticks(spark, base_dir), as_of)
 
 
-def market_health(spark: SparkSession, base_dir: str) -> DataFrame:
-    return market.market_health(_ticks(spark, base_dir), AS_OF)
+def market_health(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return market.market_health(_ticks(spark, base_dir), as_of)
 
 
 def active_symbols_approx(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,41 +57,43 @@ def filter_wash_trades(spark: SparkSession, base_dir: str) -> DataFrame:
     return market.filter_wash_trades(_ticks(spark, base_dir), ["wash"])
 
 
-def trailing_hour_trades(spark: SparkSession, base_dir: str) -> DataFrame:
-    return market.trailing(_ticks(spark, base_dir), AS_OF, "1 hour")
+def trailing_hour_trades(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return market.trailing(_ticks(spark, base_dir), as_of, "1 hour")
 
 
-def latest_per_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topk.latest_per_symbol(_ticks(spark, base_dir), 1)
+def latest_per_symbol(spark: SparkSession, base_dir: str, limit: int = 1) -> DataFrame:
+    return topk.latest_per_symbol(_ticks(spark, base_dir), limit)
 
 
-def recent_trades(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topk.recent_trades(_ticks(spark, base_dir), 50)
+def recent_trades(spark: SparkSession, base_dir: str, limit: int = 50) -> DataFrame:
+    return topk.recent_trades(_ticks(spark, base_dir), limit)
 
 
-def historical_trades(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topk.historical_trades(_ticks(spark, base_dir), DEFAULT_SYMBOL, 10000)
+def historical_trades(
+    spark: SparkSession, base_dir: str, symbol: str = DEFAULT_SYMBOL, limit: int = 10000, start: str | None = None, end: str | None = None
+) -> DataFrame:
+    return topk.historical_trades(_ticks(spark, base_dir), symbol, limit, start, end)
 
 
-def recent_liquidations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topk.recent_liquidations(read_table(spark, base_dir, "liquidations"), DEFAULT_SYMBOL, 100)
+def recent_liquidations(spark: SparkSession, base_dir: str, symbol: str = DEFAULT_SYMBOL, limit: int = 100) -> DataFrame:
+    return topk.recent_liquidations(read_table(spark, base_dir, "liquidations"), symbol, limit)
 
 
-def recent_open_interest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topk.recent_open_interest(read_table(spark, base_dir, "open_interest"), DEFAULT_SYMBOL, 100)
+def recent_open_interest(spark: SparkSession, base_dir: str, symbol: str = DEFAULT_SYMBOL, limit: int = 100) -> DataFrame:
+    return topk.recent_open_interest(read_table(spark, base_dir, "open_interest"), symbol, limit)
 
 
-def funding_carry(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topk.funding_carry(read_table(spark, base_dir, "funding_rates"), DEFAULT_SYMBOL, 50)
+def funding_carry(spark: SparkSession, base_dir: str, symbol: str = DEFAULT_SYMBOL, limit: int = 50) -> DataFrame:
+    return topk.funding_carry(read_table(spark, base_dir, "funding_rates"), symbol, limit)
 
 
-def recent_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topk.recent_sentiment(read_table(spark, base_dir, "sentiment"), DEFAULT_SYMBOL, 50)
+def recent_sentiment(spark: SparkSession, base_dir: str, symbol: str = DEFAULT_SYMBOL, limit: int = 50) -> DataFrame:
+    return topk.recent_sentiment(read_table(spark, base_dir, "sentiment"), symbol, limit)
 
 
-def price_sentiment_series(spark: SparkSession, base_dir: str) -> DataFrame:
+def price_sentiment_series(spark: SparkSession, base_dir: str, symbol: str = DEFAULT_SYMBOL, limit: int = 50) -> DataFrame:
     return topk.price_sentiment_series(
-        _ticks(spark, base_dir), read_table(spark, base_dir, "sentiment"), DEFAULT_SYMBOL, 50
+        _ticks(spark, base_dir), read_table(spark, base_dir, "sentiment"), symbol, limit
     )
 
 

@@ -13,6 +13,7 @@ from tickframe.plans.defaults import AS_OF
 from tickframe.session import run_dir
 from tickframe.sinks.hot_table import read_latest
 from tickframe.sources import loaders
+from tickframe.sources.topics import read_bars
 from tickframe.streaming import market as sm
 from tickframe.streaming import stateful
 from tickframe.streaming.runner import batch_folder, run_available, run_batches
@@ -64,6 +65,14 @@ def stream_il_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(run_available(defi.impermanent_loss_hourly(bars, "1 hour"), folder, "il"))
 
 
+def topic_il_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly impermanent loss of the bars that the risk fan-out publishes, read back from their topic."""
+    folder = run_dir(spark, "topic-il")
+    sinks = sm.stream_risk_fanout(spark, _tick_stream(spark, base_dir), folder)
+    bars = read_bars(spark, sinks["bars_topic"]).select(F.col("symbol_id").alias("symbol"), F.col("window_end").alias("timestamp"), "close")
+    return spark.read.parquet(run_available(defi.impermanent_loss_hourly(bars, "1 hour"), folder, "il"))
+
+
 def stream_il_rolling(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rolling impermanent loss with per-symbol state; stopped and resumed once from its checkpoint."""
     folder = run_dir(spark, "il-rolling")
