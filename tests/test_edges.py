@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tickframe.operators.instruments import check_precision
 from tickframe.sinks.export import export_history
 from tickframe.streaming import market
+from tickframe.streaming.limits import stream_rate_limits
 from tickframe.streaming.routing import by_bucket
 from tickframe.streaming.runner import run_available
-from tickframe.streaming.stateful import stream_rate_limits
 from tickframe.tables import SCHEMAS, stream_table
 
 START = datetime(2026, 3, 2, tzinfo=timezone.utc)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.ordering import event_order
-from tickframe.functions.timeutil import TIMEFRAMES
+from tickframe.functions.timeutil import TIMEFRAMES, interval_micros
 
 
 def timed(trades: DataFrame, time_col: str = "time_exchange") -> DataFrame:
@@ -21,6 +21,9 @@ def timed(trades: DataFrame, time_col: str = "time_exchange") -> DataFrame:
     return trades.filter(F.col(time_col).isNotNull())
 
 
+BAR_VALUES = ["open", "high", "low", "close", "volume"]
+
+
 def _bar_aggs(order):
     return [
         F.min_by("price", order).alias("open"),
@@ -44,6 +47,30 @@ def ohlcv_bars(trades: DataFrame, interval: str = "1 minute") -> DataFrame:
     )
 
 
+def bars_with_late_trades(trades: DataFrame, interval: str = "1 minute", delay: str = "5 seconds") -> DataFrame:
+    """Every bar twice: as published when its window closed, and with the trades that came later.
+
+    A trade is late when it arrives more than ``delay`` after the end of its
+    window. ``late_trades`` counts them; the ``published_`` values leave them
+    out and are null when all trades of the window were late.
+    """
+    window = F.window("time_exchange", interval)
+    t = timed(trades).select("symbol_id", "price", "quantity", window.alias("w"), event_order("time_exchange", "sequence").alias("_ord"), "time_ingest")
+    late = F.unix_micros("time_ingest") > F.unix_micros("w.end") + interval_micros(delay)
+    t = t.withColumn("_late", F.coalesce(late, F.lit(False)))
+    on_time = t.select("*", *[F.when(~F.col("_late"), F.col(c)).alias(f"_on_time{c}") for c in ("price", "quantity", "_ord")])
+    published = [
+        F.min_by("_on_timeprice", "_on_time_ord").alias("published_open"),
+        F.max("_on_timeprice").alias("published_high"),
+        F.min("_on_timeprice").alias("published_low"),
+        F.max_by("_on_timeprice", "_on_time_ord").alias("published_close"),
+        F.sum("_on_timequantity").alias("published_volume"),
+    ]
+    bars = on_time.groupBy("symbol_id", "w").agg(F.count_if("_late").alias("late_trades"), *published, *_bar_aggs(F.col("_ord")))
+    columns = ["late_trades", *[f"published_{name}" for name in BAR_VALUES], *BAR_VALUES]
+    return bars.select("symbol_id", F.col("w.start").alias("window_start"), *columns)
+
+
 def ohlcv_history(trades: DataFrame, interval: str = "1 minute") -> DataFrame:
     """Bars labelled by window end, with the window's ordered price and size series.
 

@@ -15,7 +15,7 @@ from tickframe.sinks.hot_table import read_latest
 from tickframe.sources import loaders
 from tickframe.sources.topics import read_bars
 from tickframe.streaming import market as sm
-from tickframe.streaming import stateful
+from tickframe.streaming import limits, stateful
 from tickframe.streaming.runner import batch_folder, run_available, run_batches
 from tickframe.tables import read_table, stream_table
 
@@ -102,7 +102,7 @@ def _resolved_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_rate_limits(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_dir(spark, "rate-limits")
-    out = stateful.stream_rate_limits(_resolved_stream(spark, base_dir), exempt=EXEMPT_USER)
+    out = limits.stream_rate_limits(_resolved_stream(spark, base_dir), exempt=EXEMPT_USER)
     return spark.read.parquet(run_available(out, folder, "statuses"))
 
 

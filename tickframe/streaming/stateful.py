@@ -2,13 +2,12 @@
 
 Spark invokes the function once per key and micro-batch with that key's
 new rows; the state carried between batches is small and bounded (the
-last n closes, or the admitted request times of one window), and it is
-saved in the checkpoint, so a restarted query continues where it stopped.
+last n closes), and it is saved in the checkpoint, so a restarted query
+continues where it stopped.
 """
 
 from __future__ import annotations
 
-import bisect
 import math
 from collections.abc import Iterator
 
@@ -54,73 +53,3 @@ def stream_il_rolling(bar_stream: DataFrame, n: int = 60) -> DataFrame:
     return b.groupBy("symbol").applyInPandasWithState(
         rolling_il_state(n), IL_OUTPUT, IL_STATE, "append", GroupStateTimeout.NoTimeout
     )
-
-
-LIMIT_OUTPUT = "sequence long, user_id string, timestamp timestamp, status int"
-LIMIT_STATE = "admitted array<long>, max_seen long"
-
-
-def rate_limit_state(window_us: int, lateness_us: int):
-    """Admit a request when fewer than rate_limit processed admitted requests lie in (t - window, t].
-
-    Requests are handled in file order. Admitted times are kept while they
-    can still fall inside the window of a request arriving up to
-    ``lateness`` behind the newest time seen. They expire request by request,
-    so the cut into micro-batches changes nothing.
-    """
-
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            admitted, max_seen = sorted(state.get[0]), int(state.get[1])
-        else:
-            admitted, max_seen = [], -(2**62)
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["_fo_m", "_fo_p", "_fo_r"], ignore_index=True)
-        statuses = []
-        for t, limit, status in zip(pdf["_us"], pdf["rate_limit"], pdf["status"]):
-            t = int(t)
-            # admitted stays sorted, so the window (t - window, t] is a bisect range
-            count = bisect.bisect_right(admitted, t) - bisect.bisect_right(admitted, t - window_us)
-            if count < int(limit):
-                bisect.insort(admitted, t)
-                statuses.append(int(status))
-            else:
-                statuses.append(429)
-            max_seen = max(max_seen, t)
-            if admitted and admitted[0] <= max_seen - window_us - lateness_us:
-                del admitted[: bisect.bisect_right(admitted, max_seen - window_us - lateness_us)]
-        state.update((admitted, max_seen))
-        yield pd.DataFrame(
-            {
-                "sequence": pdf["sequence"].astype("int64"),
-                "user_id": pdf["user_id"],
-                "timestamp": pdf["timestamp"],
-                "status": pd.Series(statuses, dtype="int32"),
-            }
-        )
-
-    return fn
-
-
-def stream_rate_limits(resolved: DataFrame, window_us: int = 1_000_000, lateness_us: int = 3 * 86_400_000_000, exempt: str = "") -> DataFrame:
-    """Live per-user rate limit over a resolved request stream; 401 and exempt rows pass unchanged.
-
-    ``resolved`` carries ``_file_order``, a struct (modified, path, row) giving
-    each request's position in the landed files.
-    """
-    ship_package(resolved.sparkSession)
-    passthrough = resolved.filter((F.col("status") == 401) | (F.col("user_id") == exempt)).select(
-        "sequence", "user_id", "timestamp", "status"
-    )
-    limited = resolved.filter((F.col("status") != 401) & (F.col("user_id") != exempt)).withColumn(
-        "_us", F.unix_micros("timestamp")
-    )
-    limited = limited.select(
-        "sequence", "user_id", "timestamp", "status", "rate_limit", "_us",
-        F.unix_micros("_file_order.modified").alias("_fo_m"),
-        F.col("_file_order.path").alias("_fo_p"),
-        F.col("_file_order.row").alias("_fo_r"),
-    )
-    out = limited.groupBy("user_id").applyInPandasWithState(
-        rate_limit_state(window_us, lateness_us), LIMIT_OUTPUT, LIMIT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return out.unionByName(passthrough)
