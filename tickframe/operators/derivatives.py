@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.functions.timeutil import interval_micros, window_start
 from tickframe.operators import bars, risk, topk
+from tickframe.operators.prices import last_prices
+from tickframe.operators.totals import running_total
 
 LIQUIDATION_TIES = ["exchange", "side", "price", "quantity"]
 
@@ -18,7 +21,7 @@ def _signal(long_n, short_n, ratio: float):
     )
 
 
-def _notional_sums(df: DataFrame):
+def notional_sums():
     notional = F.col("price") * F.col("quantity")
     is_long = F.col("side") == F.lit("Long")
     return (
@@ -31,7 +34,7 @@ def squeeze_signal(liquidations: DataFrame, n: int = 100, ratio: float = 2.0) ->
     """Per symbol, long versus short liquidation notional over its n newest liquidations."""
     order = [F.col("timestamp").desc()] + [F.col(c).desc_nulls_last() for c in LIQUIDATION_TIES]
     newest = topk.top_n_per_group(liquidations, ["symbol"], order, n)
-    g = newest.groupBy("symbol").agg(F.count(F.lit(1)).alias("liquidations"), *_notional_sums(newest))
+    g = newest.groupBy("symbol").agg(F.count(F.lit(1)).alias("liquidations"), *notional_sums())
     return g.withColumn("signal", _signal(F.col("long_notional"), F.col("short_notional"), ratio))
 
 
@@ -42,7 +45,7 @@ def squeeze_report(
     liq = topk.recent_liquidations(liquidations, symbol, 100)
     # A global aggregate always yields one row, so a symbol without
     # liquidations still gets a neutral signal with zero notionals.
-    sig = liq.agg(*_notional_sums(liq)).select(
+    sig = liq.agg(*notional_sums()).select(
         F.lit("signal").alias("section"),
         F.lit(1).alias("rank"),
         "long_notional",
@@ -94,7 +97,7 @@ def daily_market_summary(
         F.date_sub(F.to_date("window_end"), 1).alias("day"),
         "volatility",
     )
-    liq = liquidations.groupBy("symbol", F.to_date("timestamp").alias("day")).agg(*_notional_sums(liquidations))
+    liq = liquidations.groupBy("symbol", F.to_date("timestamp").alias("day")).agg(*notional_sums())
     fund = funding.groupBy("symbol", F.to_date("timestamp").alias("day")).agg(
         F.avg("funding_rate").alias("mean_funding_rate")
     )
@@ -111,3 +114,47 @@ def daily_market_summary(
     for p in parts[1:]:
         stacked = stacked.unionByName(p, allowMissingColumns=True)
     return stacked.groupBy("symbol", "day").agg(*[F.max(c).alias(c) for c in SUMMARY_COLUMNS])
+
+
+def open_interest_trend(open_interest: DataFrame, trades: DataFrame) -> DataFrame:
+    """Per symbol, exchange and hour, open interest and price with their change since the last hour that had both.
+
+    The hour's open interest is its latest reading, its price that of the
+    symbol's last trade on any exchange. ``strong_trend`` tells that both rose.
+    """
+    keys = ["symbol", "exchange"]
+    reading = F.max_by("oi_value", F.struct("timestamp", "oi_value")).alias("oi_value")
+    hour = window_start("timestamp", "1 hour").alias("hour")
+    held = open_interest.where("oi_value is not null").groupBy(*keys, hour).agg(reading)
+    prices = last_prices(trades, "1 hour").toDF("symbol", "hour", "price")
+    # one row an hour is left, so that even a busy symbol's hours are few
+    before = Window.partitionBy(*keys).orderBy("hour")
+    rows = held.join(prices, ["symbol", "hour"]).select(
+        *keys, "hour", "oi_value", "price", F.lag("oi_value").over(before).alias("old_oi"), F.lag("price").over(before).alias("old_price")
+    )
+    return rows.select(
+        *keys, "hour", "oi_value", "price",
+        (F.try_divide("oi_value", "old_oi") - 1).alias("oi_change"),
+        (F.col("price") / F.col("old_price") - 1).alias("price_change"),
+        ((F.col("oi_value") > F.col("old_oi")) & (F.col("price") > F.col("old_price"))).alias("strong_trend"),
+    )
+
+
+FUNDING_PERIOD = "8 hours"  # paid at 00:00, 08:00 and 16:00 UTC
+
+
+def funding_yield(funding: DataFrame, span: str = "30 days") -> DataFrame:
+    """What a long position of one unit received at each funding payment, and in total up to it.
+
+    A payment takes the latest reading since the one before it, its own moment
+    included. Negative amounts are paid. Totals are summed within spans of
+    time and carried on from span to span.
+    """
+    keys = ["symbol", "exchange"]
+    period = interval_micros(FUNDING_PERIOD)
+    paid_at = F.timestamp_micros(-F.floor(-F.unix_micros("timestamp") / F.lit(period)) * period)
+    values = F.struct("timestamp", "funding_rate", "mark_price")
+    latest = funding.where("funding_rate is not null").groupBy(*keys, paid_at.alias("paid_at")).agg(F.max(values).alias("r"))
+    payments = latest.select(*keys, "paid_at", "r.funding_rate", "r.mark_price", (-F.col("r.funding_rate") * F.col("r.mark_price")).alias("payment"))
+    totals = running_total(payments, keys, "paid_at", "payment", span)
+    return totals.withColumnRenamed("total", "total_payment")

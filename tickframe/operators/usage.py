@@ -330,3 +330,24 @@ def usage_billing_daily(ledger: DataFrame) -> DataFrame:
         F.sum("charged").cast("bigint").alias("credits_spent"),
         F.max_by("balance_after", last).alias("closing_balance"),
     )
+
+
+def api_key_audit(keys: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every API key with its use: number of requests, the latest, and those since the key expired.
+
+    ``in_use_after_end`` marks keys that were used after they expired, or that
+    are switched off and were used at all. Log rows with one ``sequence`` are one
+    request.
+    """
+    log = requests.where("api_key is not null").select(F.sha2("api_key", 256).alias("key_hash"), "sequence", "timestamp")
+    log = log.dropDuplicates(["sequence"])
+    ends = keys.select("key_hash", "expires_at").distinct()
+    expired = F.count_if(F.col("timestamp") >= F.col("expires_at")).alias("expired_requests")
+    counts = [F.count("*").alias("requests"), F.max("timestamp").alias("last_used_at"), expired]
+    used = log.join(ends, "key_hash").groupBy(F.col("key_hash").alias("_hash"), F.col("expires_at").alias("_end")).agg(*counts)
+    same = (F.col("key_hash") == F.col("_hash")) & F.col("expires_at").eqNullSafe(F.col("_end"))
+    found = keys.join(used, same, "left").withColumns({name: F.coalesce(name, F.lit(0)) for name in ("requests", "expired_requests")})
+    after_end = (F.col("expired_requests") > 0) | (~F.col("is_active") & (F.col("requests") > 0))
+    return found.select(
+        "id", "user_id", "is_active", "expires_at", "requests", "last_used_at", "expired_requests", after_end.alias("in_use_after_end")
+    )

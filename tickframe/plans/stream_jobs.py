@@ -11,9 +11,10 @@ from tickframe.operators import defi
 from tickframe.operators.usage import EXEMPT_USER, resolve_entitlements
 from tickframe.plans.defaults import AS_OF
 from tickframe.session import run_dir
+from tickframe.sinks import topics
 from tickframe.sinks.hot_table import read_latest
 from tickframe.sources import loaders
-from tickframe.sources.topics import read_bars
+from tickframe.sources.topics import read_bars, read_trades
 from tickframe.streaming import market as sm
 from tickframe.streaming import limits, stateful
 from tickframe.streaming.runner import batch_folder, run_available, run_batches
@@ -55,6 +56,14 @@ def clean_market_data_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out["bars_1m"])
 
 
+def replay_trades_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the trades as messages, then read their topic as a stream of typed rows into a table."""
+    folder = run_dir(spark, "topic-trades")
+    topic = os.path.join(folder, "topic")
+    topics.write_messages(topics.to_messages(read_table(spark, base_dir, "trade_ticks"), "symbol_id"), topic)
+    return spark.read.parquet(run_available(read_trades(spark, topic, stream=True), folder, "trades"))
+
+
 def _bar_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return loaders.bar_messages(stream_table(spark, base_dir, "feed_messages"), AS_OF)
 
@@ -65,6 +74,18 @@ def stream_il_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(run_available(defi.impermanent_loss_hourly(bars, "1 hour"), folder, "il"))
 
 
+def published_bars_il_hourly(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Hourly impermanent loss, to nine decimals, of the bars that the trade stream publishes to their topic.
+
+    Both streams go on in ``folder`` where an earlier run of the job stopped.
+    """
+    folder = folder or run_dir(spark, "published-il")
+    published = sm.publish_bars(_tick_stream(spark, base_dir), folder)
+    bars = read_bars(spark, published).select(F.col("symbol_id").alias("symbol"), F.col("window_end").alias("timestamp"), "close")
+    scored = defi.impermanent_loss_hourly(bars, "1 hour").withColumn("il_score", F.round("il_score", 9))
+    return spark.read.parquet(run_available(scored, folder, "il"))
+
+
 def topic_il_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly impermanent loss of the bars that the risk fan-out publishes, read back from their topic."""
     folder = run_dir(spark, "topic-il")
@@ -142,12 +163,10 @@ def bridge_topics_to_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def stream_subscribed_trades(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_subscribed_trades(spark: SparkSession, base_dir: str, trades_first: bool = False) -> DataFrame:
     """Streaming trades routed to the websocket connections subscribed at each trade's time."""
     from tickframe.streaming import routing
 
     folder = run_dir(spark, "subscribed-trades")
-    out = routing.stream_subscribed_trades(
-        spark, stream_table(spark, base_dir, "api_requests"), _tick_stream(spark, base_dir), folder
-    )
-    return spark.read.parquet(out).select(*routing.DELIVERY_COLUMNS)
+    requests, trades = stream_table(spark, base_dir, "api_requests"), _tick_stream(spark, base_dir)
+    return routing.stream_subscribed_trades(spark, requests, trades, folder, trades_first)

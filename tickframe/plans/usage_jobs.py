@@ -63,3 +63,18 @@ def route_subscriptions(spark: SparkSession, base_dir: str) -> DataFrame:
     from tickframe.operators import subscriptions
 
     return subscriptions.route_subscriptions(read_table(spark, base_dir, "api_requests"), read_table(spark, base_dir, "trade_ticks"))
+
+
+def api_key_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each API key is used, above all after it expired or was switched off."""
+    return usage.api_key_audit(read_table(spark, base_dir, "api_keys"), read_table(spark, base_dir, "api_requests"))
+
+
+API_KEY_AUDIT_SQL = """
+WITH r AS (SELECT sequence, any_value(sha256(api_key)) AS key_hash, any_value(timestamp) AS used_at
+           FROM api_requests WHERE api_key IS NOT NULL GROUP BY sequence)
+SELECT id, user_id, is_active, expires_at, count(r.sequence) AS requests, max(used_at) AS last_used_at,
+       count(*) FILTER (used_at >= expires_at) AS expired_requests,
+       count(*) FILTER (used_at >= expires_at) > 0 OR (NOT is_active AND count(r.sequence) > 0) AS in_use_after_end
+FROM api_keys LEFT JOIN r USING (key_hash) GROUP BY id, user_id, is_active, expires_at
+"""

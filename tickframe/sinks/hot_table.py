@@ -3,7 +3,8 @@
 Each micro-batch's updates are merged by key into a new snapshot folder
 named after the batch id; a replayed batch finds its snapshot already
 committed and does nothing, so the merge is idempotent per batch id. The
-table is the newest committed snapshot.
+table is the newest committed snapshot. The one before it stays for readers,
+older ones are removed.
 """
 
 from __future__ import annotations
@@ -13,23 +14,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickframe.sinks.files import child_names, file_system, folder_exists
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+# Snapshots that this process wrote; only these are removed again.
+_WRITTEN: set[str] = set()
 
 
 def _committed(spark: SparkSession, root: str) -> list[int]:
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    found = [name for name in child_names(spark, root) if name.startswith("batch=") and folder_exists(spark, f"{root}/{name}/_SUCCESS")]
+    return sorted(int(name.partition("=")[2]) for name in found)
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
@@ -41,11 +35,19 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
 
 def merge_batch(spark: SparkSession, root: str, updates: DataFrame, batch_id: int, key: str, version_col: str) -> None:
     """Merge one batch of updates by ``key``; the row with the greatest ``version_col`` wins, updates on ties."""
-    if batch_id in _committed(spark, root):
+    done = _committed(spark, root)
+    if batch_id in done:
         return
     current = read_latest(spark, root)
     fresh = updates.withColumn("_new", F.lit(1))
     rows = fresh if current is None else current.withColumn("_new", F.lit(0)).unionByName(fresh)
     w = Window.partitionBy(key).orderBy(F.col(version_col).desc(), F.col("_new").desc())
     merged = rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "_new")
-    merged.write.mode("overwrite").parquet(os.path.join(root, f"batch={batch_id}"))
+    snapshot = os.path.join(root, f"batch={batch_id}")
+    merged.write.mode("overwrite").parquet(snapshot)
+    _WRITTEN.add(snapshot)
+    for older in [os.path.join(root, f"batch={number}") for number in done[:-1]]:  # readers may still be at the last one
+        if older in _WRITTEN:
+            files, folder = file_system(spark, older)
+            files.delete(folder, True)
+            _WRITTEN.remove(older)

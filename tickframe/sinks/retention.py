@@ -1,57 +1,55 @@
-"""Retention: drop whole day partitions older than a cutoff.
-
-A partition for date d is dropped when the whole day ends at or before
-``as_of - days``; the day holding the cutoff stays. The plan is computed
-from the partition values Spark discovers when listing the table, without
-reading data files. Deletion goes through the Hadoop FileSystem of the
-table path and only touches tables this process wrote.
+"""Retention: expire whole day partitions older than a cutoff.
+
+A partition for date d expires when the whole day ends at or before
+``as_of - days``; the day holding the cutoff stays. The days come from the names
+of the partition folders, so no data file is opened. Tables that this process
+wrote lose the files of expired days at once. Any other table gets a mark,
+with which :func:`read_timeseries` leaves the expired days out; their files are
+then the storage's to clean up.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickframe.functions.timeutil import as_timestamp
-from tickframe.sinks.timeseries import TimeseriesTable, is_written_here
+from tickframe.sinks.files import child_names, file_system
+from tickframe.sinks.timeseries import EXPIRED, TimeseriesTable, expired_before, is_written_here
+
+PLAN = "table_name string, date date, action string"
 
 
-def retention_plan(spark: SparkSession, tables: list[TimeseriesTable], as_of, days: int = 1) -> DataFrame:
-    """One row per table and existing partition with action ``drop`` or ``keep``."""
-    cutoff = as_timestamp(as_of) - timedelta(days=days)
-    plans = []
-    for t in tables:
-        dates = spark.read.parquet(t.path).select("date").distinct()
-        day_end = F.date_add(F.col("date"), 1).cast("timestamp")
-        action = F.when(day_end <= F.lit(cutoff), F.lit("drop")).otherwise(F.lit("keep"))
-        plans.append(dates.select(F.lit(t.name).alias("table_name"), "date", action.alias("action")))
-    out = plans[0]
-    for p in plans[1:]:
-        out = out.unionByName(p)
-    return out
+def table_days(spark: SparkSession, path: str) -> list[date | None]:
+    """The days of a table that have not expired; None stands for rows without a time."""
+    names = [name.partition("=")[2] for name in child_names(spark, path) if name.startswith("date=")]
+    cutoff = expired_before(spark, path)
+    days = [date.fromisoformat(name) if name[:1].isdigit() else None for name in names]
+    return [day for day in days if not (day and cutoff and day < cutoff)]
 
 
 def apply_retention(spark: SparkSession, tables: list[TimeseriesTable], as_of, days: int = 1, dry_run: bool = False) -> DataFrame:
-    """Delete partitions planned as ``drop`` (unless ``dry_run``); returns the plan.
+    """Expire old days, unless ``dry_run``; returns one row per table and day with action ``drop`` or ``keep``.
 
-    The plan has one row per table and day, so it is small enough to bring
-    to the driver, which issues the deletes.
+    Rows without a time are kept.
     """
-    plan = retention_plan(spark, tables, as_of, days)
-    schema = plan.schema
-    rows = plan.collect()
-    if not dry_run:
-        jvm = spark.sparkContext._jvm
-        hconf = spark.sparkContext._jsc.hadoopConfiguration()
-        by_name = {t.name: t for t in tables}
-        for r in rows:
-            if r["action"] != "drop" or r["date"] is None:
-                continue
-            table = by_name[r["table_name"]]
-            if not is_written_here(table.path):
-                raise PermissionError(f"refusing to delete partitions of a table not written here: {table.path}")
-            part = jvm.org.apache.hadoop.fs.Path(table.path, f"date={r['date'].isoformat()}")
-            part.getFileSystem(hconf).delete(part, True)
-    return spark.createDataFrame(rows, schema)
+    first_kept = (as_timestamp(as_of) - timedelta(days=days)).date()
+    plan = []
+    for table in tables:
+        found = table_days(spark, table.path)
+        old = [day for day in found if day and day < first_kept]
+        plan += [(table.name, day, "drop" if day in old else "keep") for day in found]
+        if old and not dry_run:
+            _expire(spark, table.path, old, first_kept)
+    return spark.createDataFrame(plan, PLAN)
+
+
+def _expire(spark: SparkSession, path: str, old: list[date], first_kept: date) -> None:
+    if is_written_here(path):
+        for day in old:
+            files, folder = file_system(spark, f"{path}/date={day}")
+            files.delete(folder, True)
+    else:
+        files, mark = file_system(spark, f"{path}/{EXPIRED}/{first_kept}")
+        files.create(mark, True).close()

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.sinks.files import child_names
 
 @dataclass(frozen=True)
 class TimeseriesTable:
@@ -61,11 +63,22 @@ def stream_timeseries(
     return writer.start()
 
 
+# Folder of a table whose file names are dates; days before the latest of them have expired.
+EXPIRED = "_expired_before"
+
+
+def expired_before(spark: SparkSession, path: str) -> date | None:
+    marks = child_names(spark, f"{path}/{EXPIRED}")
+    return date.fromisoformat(marks[-1]) if marks else None
+
+
 def read_timeseries(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The table's rows, but for days that have expired."""
     reader = spark.read
     if schema:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    rows, cutoff = reader.parquet(path), expired_before(spark, path)
+    return rows if cutoff is None else rows.where(F.col("date").isNull() | (F.col("date") >= F.lit(cutoff)))
 
 
 def written_tables() -> list[TimeseriesTable]:

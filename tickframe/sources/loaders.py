@@ -48,9 +48,9 @@ def _with_numbers(df: DataFrame, names) -> DataFrame:
     return df.filter(ok)
 
 
-def trade_messages(messages: DataFrame, as_of) -> DataFrame:
-    """Normalized trade messages to stored trade rows (with ``msg_id``)."""
-    m = _objects(messages, RAW_TRADES_TOPIC)
+def trade_messages(messages: DataFrame, as_of, topic: str = RAW_TRADES_TOPIC) -> DataFrame:
+    """Normalized trade messages of a topic to stored trade rows (with ``msg_id``)."""
+    m = _objects(messages, topic)
     m = _with_numbers(m, ("price", "quantity"))
     return m.select(
         "msg_id",
@@ -62,8 +62,8 @@ def trade_messages(messages: DataFrame, as_of) -> DataFrame:
     )
 
 
-def load_trade_messages(messages: DataFrame, as_of) -> DataFrame:
-    return trade_messages(messages, as_of).drop("msg_id")
+def load_trade_messages(messages: DataFrame, as_of, topic: str = RAW_TRADES_TOPIC) -> DataFrame:
+    return trade_messages(messages, as_of, topic).drop("msg_id")
 
 
 def parse_bar_time(v):
@@ -129,12 +129,12 @@ def sentiment_lines(lines: DataFrame, measurement: str = "sentiment") -> DataFra
     m = m.select(
         "msg_id",
         F.try_element_at(head, F.lit(1)).alias("_measurement"),
-        F.slice(head, 2, 1 << 20).alias("_tags"),
+        F.slice(head, F.lit(2), F.size(head)).alias("_tags"),
         fields.alias("_fields"),
         F.try_element_at("_parts", F.lit(3)).alias("_ns"),
     )
     numeric = F.forall(
-        "_fields", lambda f: (F.instr(f, "=") > 0) & F.substring(f, F.instr(f, "=") + 1, 1 << 30).rlike(P.STRICT_FLOAT)
+        "_fields", lambda f: (F.instr(f, "=") > 0) & F.substring(f, F.instr(f, "=") + 1, F.length(f)).rlike(P.STRICT_FLOAT)
     )
     m = m.filter(
         (F.col("_measurement") == F.lit(measurement)) & F.col("_ns").rlike(P.INTEGER_TEXT) & numeric

@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.functions.timeutil import interval_micros
 from tickframe.operators import bars, risk
 from tickframe.operators.latency import p99_of
 from tickframe.sinks import topics
 from tickframe.sinks.hot_table import merge_batch
-from tickframe.streaming.runner import batch_folder, run_batches, start_available
+from tickframe.streaming.runner import batch_folder, run_available, run_batches, start_available
 
 WATERMARK_DELAY = "5 seconds"
 
@@ -94,6 +95,14 @@ def stream_risk_fanout(spark: SparkSession, stream: DataFrame, folder: str, inte
     return sinks
 
 
+def publish_bars(stream: DataFrame, folder: str, interval: str = "1 minute") -> str:
+    """Publish each bar, when the watermark closes it, as a message keyed by symbol; returns the topic's folder."""
+    closed = stream_bars(stream, interval)
+    end = F.timestamp_micros(F.unix_micros("window_start") + interval_micros(interval)).alias("window_end")
+    messages = topics.to_messages(closed.select("symbol_id", end, *bars.BAR_VALUES), "symbol_id")
+    return run_available(messages, folder, "bars", fmt="json")
+
+
 def read_topic(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Messages written by the topic sinks, parsed back into rows."""
     m = spark.read.schema("key string, value string").json(path)
