@@ -15,12 +15,11 @@ from tickframe.llm.repacking import pack_pieces, token_pieces
 from tickframe.llm.sequences import packed_sequences
 from tickframe.llm.token_ids import cut, read_vocabulary
 
-TEXTS = [None, "", " ", "a", "Hello  world's\n\n end \t", "<|endoftext|> stays text", "Übergröße été ²³ ½   \x85x\x1cy", "word " * 9000, "x" * 30_000, "日本語 текст 🙂", "a", "a"]
+TEXTS = [None, "", " ", "a", "Hello  world's\n\n end \t", "a  <|endoftext|> b<|endoftext|>", "<|endoftext |>", "Übergröße été ²³ ½   \x85x\x1cy", "word " * 9000, "x" * 30_000, "日本語 текст 🙂", "a", "a"]
 
 
 def ids_of(text):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.llm.cutting_stock import pack_by_patterns
 from tickframe.llm.exact_dedup import exact_duplicates
 from tickframe.llm.language import fit_languages, identified_language
+from tickframe.llm.lexical_search import rank_documents
 from tickframe.llm.line_dedup import drop_repeated_lines
 from tickframe.llm.ngram_join import shingle_components
+from tickframe.llm.prefix_trie import branched, conversation_trie, ordered_turns
 from tickframe.llm.quality import fit_quality, quality_score
 from tickframe.llm.repacking import pack_pieces, token_pieces
 from tickframe.llm.sequences import packed_sequences
@@ -95,3 +98,18 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
     mixed = mix_sources(read_corpus(spark, base_dir, "documents"), weights=(5, 2, 1), total=1.5, most=2)
     return mixed.select("document.doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
+
+
+def conversation_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The beginnings that branched conversations share, and the text that sharing them saves."""
+    return conversation_trie(branched(ordered_turns(read_corpus(spark, base_dir, "conversations"))))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "benchmark"), most=10)
+
+
+def patterned_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The place of every part of every document in sequences that need no padding."""
+    return pack_by_patterns(read_corpus(spark, base_dir, "documents"), read_vocabulary(), 2048, end_id=1)

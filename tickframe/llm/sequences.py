@@ -43,6 +43,7 @@ def packed_sequences(
     """All documents as rows of an id matrix of width ``capacity``.
 
     A document is its text's token ids and ``end_id``; a null text is empty.
+    The string of the special token gets that token's id also inside a text.
     Longer documents than ``capacity`` are cut and lose nothing: a segment
     of document ``doc_ids[k]`` begins at its id ``starts[k]``, lies at
     ``cu_seqlens[k]:cu_seqlens[k + 1]`` of the row, and its positions begin
