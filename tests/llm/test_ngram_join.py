@@ -57,6 +57,27 @@ def test_components_equal_those_of_all_pairs(spark, words, similarity, share):
     assert got == brute_force(rows, words, share)
 
 
+@pytest.mark.parametrize(("words", "similarity", "share"), [(3, 0.9, (9, 10)), (5, 0.8, (4, 5))])
+def test_pairs_right_at_the_limit_are_found(spark, monkeypatch, words, similarity, share):
+    """Made-up pairs whose similarity lies just above or below the limit, with shingles kept by few or by many."""
+    import tickframe.llm.ngram_join as module
+
+    rng, rows = random.Random(8), []
+    for size in range(10, 200, 3):
+        base = [f"{size}-{i}" for i in range(size)]
+        for longer in (0, size // 20, size // 9):  # words added to one side, words changed in it
+            for changed in range(4):
+                copy = base[:] + [f"{size}+{rng.random()}" for _ in range(longer)]
+                for at in rng.sample(range(size), min(changed, size // 12)):
+                    copy[at] = f"{rng.random()}"
+                rows.append((len(rows), " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = brute_force(rows, words, share)
+    for frequent in (2, 64):
+        monkeypatch.setattr(module, "FREQUENT", frequent)
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_components(docs, words, similarity).collect()} == expected
+
+
 def test_repeated_and_null_ids_and_empty_tables(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "other words here"), (None, "a b c d e f"), (None, None), (7, "other words here")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

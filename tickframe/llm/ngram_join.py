@@ -1,11 +1,14 @@
 """N-gram Jaccard join: which documents share most of their word shingles.
 
 The overlap of all documents is the product of the document by n-gram
-incidence matrix with its transpose. Only small blocks of it can hold links:
-documents are dealt into families of roughly similar sketches first, and the
-product is then taken inside each family, block by block, on the exact sets.
-Overlaps add up over column chunks, and pairs below the bound that their set
-sizes give are discarded.
+incidence matrix with its transpose. It is taken in two steps, and none loses a
+link:
+
+* The columns are put in an order with rare n-grams first, and each document
+  keeps only its first few. Two documents that are similar enough share a
+  number of these that follows from their sizes. Pairs that share fewer are
+  discarded; the others, and all that share a frequent n-gram, make families.
+* Inside each family the product is taken on the whole sets, block by block.
 """
 
 from __future__ import annotations
@@ -13,28 +16,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 from fractions import Fraction
 from itertools import combinations
-from math import ceil, log
+from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm.components import block_labels, connected_components
-from tickframe.llm.shingles import SKETCH_SIZE, fingerprint, mix, shingle_set, sketch
+from tickframe.llm.shingles import fingerprint, shingle_set
 from tickframe.llm.storage import stored
 from tickframe.session import ship_package
 
-# Buckets per document. Each takes as many sketch bytes as make a pair at the
-# similarity limit meet in about a quarter of them, so that it misses all of
-# them less than once in a million pairs.
-BUCKETS = 96
-# Documents of a bucket whose sketches agree less than FAMILY are not related;
-# up to AGAIN they are also tried with the bucket's other documents.
-FAMILY, AGAIN = 0.35, 0.5
-# Documents of a side of a large bucket, and rows that one task compares.
-SIDE, TASK_ROWS = 500, 20_000
+# Counters of n-grams by hash, from which rare ones are told. They only change the work, not the result.
+COUNTERS, PART = 1 << 18, 1 << 14
+# N-grams that more documents keep join them into one family without counting pairs.
+FREQUENT = 64
 # A block of the product holds about so many documents and n-grams.
 BLOCK_ROWS, BLOCK_SHINGLES, COLUMNS, RARE = 1024, 1_000_000, 1024, 8
 
@@ -54,21 +52,27 @@ def shingle_components(
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    limit = Fraction(str(similarity))
+    held = _shingle_counts(docs, words)
 
     def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(x, words) for x in batch["text"].to_pylist()]
-            found = [pa.array(map(len, sets), pa.int64()), pa.array(map(fingerprint, sets), pa.int64()), pa.array((sketch(s).tobytes() for s in sets), pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *found], ["doc_id", "n_shingles", "node", "sketch"])
+            rare = [pa.array(_rarest(s, held, limit).view(np.int64), pa.int64()) for s in sets]
+            found = [pa.array(map(len, sets), pa.int64()), pa.array(map(fingerprint, sets), pa.int64())]
+            starts = np.cumsum([0, *map(len, rare)])
+            lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.concat_arrays([pa.array([], pa.int64()), *rare]))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *found, lists], ["doc_id", "n_shingles", "node", "rare"])
 
-    rows = stored(docs.mapInArrow(outlines, "doc_id long, n_shingles long, node long, sketch binary"), "outlines")
+    rows = stored(docs.mapInArrow(outlines, "doc_id long, n_shingles long, node long, rare array<long>"), "outlines")
     nodes = rows.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("rare").alias("rare")
     )
-    families = connected_components(_related(stored(nodes, "nodes"), similarity))
-    members = families.withColumnRenamed("component", "family").join(nodes.drop("sketch"), "node")
-    links = _links_in_families(docs, members, words, similarity)
-    groups = rows.drop("sketch").join(connected_components(links), "node", "left")
+    nodes = stored(nodes, "nodes")
+    families = connected_components(_candidates(nodes, limit))
+    members = families.withColumnRenamed("component", "family").join(nodes.drop("rare"), "node")
+    links = _links_in_families(docs, members, words, limit)
+    groups = rows.drop("rare").join(connected_components(links), "node", "left")
     groups = groups.withColumn("component", F.coalesce("component", "node"))
     # Tables are stored before they are joined where a key may have very many rows, which the join can then split.
     smallest = groups.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -78,65 +82,67 @@ def shingle_components(
     )
 
 
-def _related(nodes: DataFrame, similarity: float) -> DataFrame:
-    """Edges that join every family of similar nodes, from buckets of equal sketch parts.
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(COUNTERS)).astype(np.int64)
 
-    In each bucket all nodes are compared with the smallest; only those
-    unlike it are then compared among themselves.
-    """
-    width = max(1, min(SKETCH_SIZE // 4, round(log(0.25) / log(similarity)))) if similarity < 1 else SKETCH_SIZE // 4
-    picks = np.random.default_rng(7).permuted(np.tile(np.arange(SKETCH_SIZE), (BUCKETS, 1)), axis=1)[:, :width]
-    factors = mix(np.arange(1, BUCKETS * width + 1, dtype=np.uint64)).reshape(BUCKETS, width) | np.uint64(1)
 
-    def buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch[at : at + 500]
-                sketches = np.frombuffer(b"".join(part.sketch), np.uint8).reshape(len(part), -1).astype(np.uint64)
-                keys = mix(((sketches[:, picks] + np.uint64(1)) * factors).sum(axis=2, dtype=np.uint64))
-                yield pd.DataFrame({"bucket": keys.ravel().view(np.int64), "node": np.repeat(part.node.to_numpy(), BUCKETS)})
+def _shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
+    """How many sets hold a shingle of each counter."""
 
-    def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(len(batch), -1) for c in ("sketch", "sketch_b"))
-            yield batch[["a", "b"]].assign(alike=(one == two).mean(axis=1) if len(batch) else 0.0)
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        """Edges that connect the similar nodes of each bucket, or of each pair of its sides."""
-        edges = [np.empty((0, 2), np.int64)]
-        for _, part in group.groupby(["bucket", "i", "j"]):
-            sketches, ids = np.frombuffer(b"".join(part.sketch), np.uint8).reshape(len(part), -1), part.node.to_numpy()
-            labels = block_labels(np.stack([(one == sketches).mean(axis=1) >= FAMILY for one in sketches]))
-            moved = labels != np.arange(len(labels))
-            edges.append(np.stack((ids[moved], ids[labels[moved]]), axis=1))
-        return pd.DataFrame(np.unique(np.concatenate(edges), axis=0), columns=["a", "b"])
-
-    placed = nodes.select("node", "sketch").mapInPandas(buckets, "bucket long, node long")
-    first = placed.groupBy("bucket").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = placed.join(stored(first, "bucket-heads"), "bucket").where("node != b").withColumnRenamed("node", "a")
-    pairs = stored(pairs, "bucket-pairs")
-    known = nodes.select(F.col("node").alias("a"), "sketch")
-    other = nodes.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b"))
-    compared = pairs.select("a", "b").distinct().join(known, "a").join(other, "b")
-    compared = stored(compared.mapInPandas(alike, "a long, b long, alike double"), "sketch-pairs")
-
-    rest = pairs.join(compared.where(F.col("alike") < AGAIN), ["a", "b"]).select("bucket", F.col("a").alias("node"))
-    rest = stored(rest, "unlike")
-    sizes = rest.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    sizes = stored(sizes.select("bucket", F.ceil(F.col("n") / SIDE).alias("sides")), "bucket-sizes")
-    # A large bucket is dealt into sides that are compared in pairs; a task takes as many small buckets as fit.
-    dealt = rest.join(sizes, "bucket").withColumn("side", F.pmod(F.xxhash64("node"), F.col("sides")))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)))
-    dealt = dealt.select("bucket", "node", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"))
-    tasks = ceil(dealt.count() / TASK_ROWS) or 1
-    dealt = dealt.join(nodes.select("node", "sketch"), "node")
-    dealt = dealt.groupBy(F.pmod(F.xxhash64("bucket", "i", "j"), F.lit(tasks)))
-    return compared.where(F.col("alike") >= FAMILY).select("a", "b").union(dealt.applyInPandas(compare, "a long, b long"))
-
-
-def _links_in_families(docs: DataFrame, members: DataFrame, words: int, similarity: float) -> DataFrame:
+            for text in batch["text"].to_pylist():
+                np.add.at(total, _counter(shingle_set(text, words)), 1)
+        parts = [part.tobytes() for part in total.reshape(-1, PART)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int64()), pa.array(parts, pa.binary())], ["part", "counts"])
+
+    def add(part: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(counts, np.int64) for counts in part.counts)
+        return pd.DataFrame({"part": part.part[:1], "counts": [total.tobytes()]})
+
+    counts = docs.select("text").mapInArrow(count, "part long, counts binary").groupBy("part").applyInPandas(add, "part long, counts binary")
+    found = {row.part: np.frombuffer(row.counts, np.int64) for row in counts.collect()}
+    return np.concatenate([found.get(part, np.zeros(PART, np.int64)) for part in range(COUNTERS // PART)])
+
+
+def _rarest(hashes: np.ndarray, held: np.ndarray, limit: Fraction) -> np.ndarray:
+    """The rarest of a set's shingles: one more than it may lack in common with a similar set."""
+    kept = len(hashes) - ceil(limit * len(hashes)) + 1 if len(hashes) else 0
+    return hashes[np.lexsort((hashes, held[_counter(hashes)]))[:kept]]
+
+
+def _candidates(nodes: DataFrame, limit: Fraction) -> DataFrame:
+    """Edges that put all documents that may be similar into one family.
+
+    In the common order of shingles, the k-th that two sets share is preceded in
+    each set by k - 1 shared ones and by those that the other set lacks. So
+    of sets with n and m shingles and ``overlap`` in common, both keep the first
+    ``kept - n + overlap`` shared ones, or as many as the other's sizes give if that is less.
+    """
+    placed = nodes.select("node", F.col("n_shingles").alias("n"), F.explode("rare").alias("shingle"))
+    holders = Window.partitionBy("shingle")
+    placed = placed.withColumn("holders", F.count("*").over(holders)).withColumn("first", F.min("node").over(holders))
+    shared = stored(placed.where("holders > 1"), "shared-shingles")
+    frequent = shared.where(F.col("holders") > FREQUENT).where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
+
+    some = shared.where(F.col("holders") <= FREQUENT)
+    one, two = (some.select("shingle", F.col("node").alias(node), F.col("n").alias(n)) for node, n in (("a", "n"), ("b", "m")))
+    share, whole = F.lit(limit.numerator), F.lit(limit.denominator)
+    alike = (F.col("n") * whole >= F.col("m") * share) & (F.col("m") * whole >= F.col("n") * share)
+    pairs = one.join(two, "shingle").where((F.col("a") < F.col("b")) & alike).groupBy("a", "b", "n", "m").agg(F.count("*").alias("common"))
+
+    def rounded_up(value: Column, by: Column) -> Column:
+        return F.floor((value + by - 1) / by)
+
+    # a similar pair has at least ``overlap`` in common; kept - n is 1 - n * limit, rounded up
+    overlap = rounded_up((F.col("n") + F.col("m")) * share, share + whole)
+    least = overlap + 1 - rounded_up(F.greatest("n", "m") * share, whole)
+    return frequent.union(pairs.where(F.col("common") >= least).select("a", "b"))
+
+
+def _links_in_families(docs: DataFrame, members: DataFrame, words: int, limit: Fraction) -> DataFrame:
     """Links (a, b) that connect each component of each family, from the exact product of its blocks."""
-    limit = Fraction(str(similarity))
     sizes = members.groupBy("family").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
     )

@@ -1,4 +1,4 @@
-"""Word shingles of a text as hashes, and small sketches of shingle sets."""
+"""Word shingles of a text as hashes."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ import numpy as np
 
 # Words are what these six ASCII characters separate: tab, line feed, vertical tab, form feed, carriage return, space.
 SEPARATORS = b"\x09\x0a\x0b\x0c\x0d\x20"
-SKETCH_SIZE = 256
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SEPARATORS)] = True
@@ -66,19 +65,6 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(mix(total))
 
 
-_SEEDS = mix(np.arange(1, 2 * SKETCH_SIZE + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1)
-
-
-def sketch(hashes: np.ndarray) -> np.ndarray:
-    """One byte of each of 256 minimum hashes; two sets agree in about their Jaccard similarity of them."""
-    keys = (hashes >> np.uint64(32)).astype(np.uint32)
-    lowest = np.full(SKETCH_SIZE, np.iinfo(np.uint32).max, np.uint32)
-    for at in range(0, len(keys), 512):
-        part = keys[at : at + 512, None] * (_SEEDS[0] | np.uint32(1)) + _SEEDS[1]
-        np.minimum(lowest, part.min(axis=0), out=lowest)
-    return (lowest ^ (lowest >> np.uint32(8)) ^ (lowest >> np.uint32(16))).astype(np.uint8)
-
-
 def fingerprint(hashes: np.ndarray) -> int:
     """A signed 64-bit hash of a whole shingle set."""
     with np.errstate(over="ignore"):
