@@ -22,8 +22,9 @@ def test_equals_a_dictionary_of_texts(spark):
     for i, t in normal:
         keep = min((x for x in groups[t] if x is not None), default=None)
         expected.append((i, keep, len(groups[t]), i == keep, hashlib.sha256(t.encode()).hexdigest()))
-    for capacity in (1_000_000, 3):
-        assert sorted(map(tuple, exact_duplicates(docs, capacity=capacity).collect()), key=repr) == sorted(expected, key=repr)
+    for capacity, key_bits in ((1_000_000, 64), (3, 64), (50, 4), (3, 1)):  # short keys make unlike texts collide
+        found = exact_duplicates(docs, capacity=capacity, key_bits=key_bits)
+        assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
     assert exact_duplicates(docs.limit(0)).collect() == []
 
 
