@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -11,9 +13,6 @@ from tickframe.llm.storage import stored
 # One space stands for each run of white space; a single space is left as it is.
 RUN = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
-# The directory has at most two to this power of leaves.
-LEAF_BITS = 16
-
 
 def exact_duplicates(
     docs: DataFrame, text: str = "text", doc_id: str = "doc_id", capacity: int = 1_000_000, key_bits: int = 64
@@ -47,8 +46,9 @@ def build_index(rows: DataFrame, capacity: int) -> DataFrame:
     all texts of the key. Otherwise the key holds a chain, and its texts
     get an entry each. Copies are combined before they move to their owner.
     """
-    leaf = F.shiftrightunsigned("key", 64 - LEAF_BITS)
-    leaves = stored(directory(rows.select(leaf.alias("leaf")), LEAF_BITS, capacity), "directory")
+    bits = max(0, ceil(log2(max(1, rows.count()) / capacity))) + 4  # a few more than even buckets need
+    leaf = F.shiftrightunsigned("key", 64 - bits)
+    leaves = stored(directory(rows.select(leaf.alias("leaf")), bits, capacity), "directory")
     owned = rows.join(F.broadcast(leaves), leaf == F.col("leaf")).select("bucket", "key", "body", "doc_id")
     entry = [F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")]
     keys = owned.groupBy("bucket", "key").agg(F.min("body").alias("least"), F.max("body").alias("greatest"), *entry)
