@@ -162,8 +162,13 @@ def fit_languages(
     sharpness makes the right language likeliest.
     """
     short = docs.where(F.char_length(text).between(1, longest)).select(F.col(doc_id).alias("id"), F.col(language).alias("lang"), F.col(text).alias("text"))
+    known = short.where("lang is not null and id is not null").select("id", "lang", F.shiftright(F.xxhash64("id"), 48).alias("part"))
+    # Only the parts of the hashes' range that make up the sample are ranked.
+    parts = known.groupBy("lang", "part").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("lang").orderBy("part")) - F.col("n")
+    few = known.join(parts.withColumn("before", before).where(F.col("before") < sample).select("lang", "part"), ["lang", "part"])
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    picked = short.where("lang is not null and id is not null").select("id", "lang").withColumn("rank", rank).where(F.col("rank") <= sample)
+    picked = few.withColumn("rank", rank).where(F.col("rank") <= sample).select("id", "lang", "rank")
     # The ids that are broadcast are no more than the texts that the driver takes.
     rows = short.join(F.broadcast(picked), ["id", "lang"]).toPandas().sort_values(["lang", "rank", "text"])
     if rows.empty:
@@ -171,15 +176,15 @@ def fit_languages(
     held = rows["rank"] % 3 == 0
     languages = sorted(rows.lang.unique())
     model = LanguageModel(languages, train({x: rows.text[~held & (rows.lang == x)].tolist() for x in languages}), np.full(len(languages), np.inf), 1.0)
-    known = [(languages.index(r.lang), e) for r in rows[held].itertuples() if (e := cross_entropies(model, r.text)) is not None]
-    if not known:
+    tried = [(languages.index(r.lang), e) for r in rows[held].itertuples() if (e := cross_entropies(model, r.text)) is not None]
+    if not tried:
         return model
-    right, values = np.array([k for k, _ in known]), np.stack([e for _, e in known])
+    right, values = np.array([k for k, _ in tried]), np.stack([e for _, e in tried])
     own = values[np.arange(len(right)), right]
     limits = np.array([own[right == k].mean() + max(8 * own[right == k].std(), MARGIN) if (right == k).any() else np.inf for k in range(len(languages))])
 
     def loss(sharpness: float) -> float:
-        return float(np.mean([-np.log(_shares(e, sharpness)[k] + 1e-9) for k, e in known]))
+        return float(np.mean([-np.log(_shares(e, sharpness)[k] + 1e-9) for k, e in tried]))
 
     return model._replace(limits=limits, sharpness=min((0.5 * 2**k for k in range(10)), key=loss))
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -58,7 +58,7 @@ def packed_sequences(
     largest = np.iinfo(dtype).max
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_ids, seen = document_encoder(vocabulary, end_id), TaskContext.get().partitionId() << 40
+        to_ids = document_encoder(vocabulary, end_id)
         for batch in batches:
             rows = []
             for row, body in enumerate(batch["text"].to_pylist()):
@@ -67,9 +67,11 @@ def packed_sequences(
                     raise ValueError(f"{dtype} can't hold id {ids.max()} or position {capacity}")
                 rows += [(row, a, ids[a:b].astype(dtype).tobytes()) for a, b in cut(len(ids), capacity)]
             row, start, ids = zip(*rows) if rows else ((), (), ())
-            group = mix(np.arange(seen, seen + len(rows), dtype=np.uint64)) % np.uint64(groups)
-            seen += len(rows)
-            found = [batch["doc_id"].take(pa.array(row, pa.int64())), pa.array(start, pa.int64()), pa.array(ids, pa.binary()), pa.array(group.astype(np.int64))]
+            keys = batch["doc_id"].take(pa.array(row, pa.int64()))
+            # dealt by what a piece is, not where it was read, so that a task that runs again deals alike
+            group = mix(keys.fill_null(-1).to_numpy().view(np.uint64)) + np.array(start, np.uint64)
+            group = mix(group ^ np.array([zlib.crc32(part) << 32 for part in ids], np.uint64)) % np.uint64(groups)
+            found = [keys, pa.array(start, pa.int64()), pa.array(ids, pa.binary()), pa.array(group.astype(np.int64))]
             yield pa.RecordBatch.from_arrays(found, ["doc_id", "start", "ids", "group"])
 
     def pack(group: pa.Table) -> pa.Table:
