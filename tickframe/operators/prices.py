@@ -17,6 +17,22 @@ def priced(trades: DataFrame) -> DataFrame:
     return trades.where(F.col("time_exchange").isNotNull() & (F.col("price") > 0))
 
 
+def finitely_priced(trades: DataFrame) -> DataFrame:
+    """Priced trades without infinite prices and those that aren't numbers."""
+    return priced(trades).where(F.col("price") < float("inf"))
+
+
+def open_and_close(trades: DataFrame, interval: str) -> DataFrame:
+    """``symbol_id, window_start, open, close`` of each symbol and epoch-aligned window with a finite price."""
+    order = event_order("time_exchange", "sequence")
+    keys = ["symbol_id", window_start("time_exchange", interval).alias("window_start")]
+    by_exchange = finitely_priced(trades).groupBy(*keys, "exchange").agg(
+        F.min_by("price", order).alias("open"), F.min(order).alias("opened"), F.max_by("price", order).alias("close"), F.max(order).alias("closed")
+    )
+    first = F.min_by("open", F.struct("opened", "exchange")).alias("open")
+    return by_exchange.groupBy("symbol_id", "window_start").agg(first, F.max_by("close", F.struct("closed", "exchange")).alias("close"))
+
+
 def last_prices(trades: DataFrame, interval: str) -> DataFrame:
     """``symbol_id, window_start, price``: the last price of each symbol and epoch-aligned window.
 

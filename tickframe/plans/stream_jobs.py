@@ -16,7 +16,7 @@ from tickframe.sinks.hot_table import read_latest
 from tickframe.sources import loaders
 from tickframe.sources.topics import read_bars, read_trades
 from tickframe.streaming import market as sm
-from tickframe.streaming import limits, stateful
+from tickframe.streaming import alerts, limits, stateful
 from tickframe.streaming.runner import batch_folder, run_available, run_batches
 from tickframe.tables import read_table, stream_table
 
@@ -86,6 +86,16 @@ def published_bars_il_hourly(spark: SparkSession, base_dir: str, folder: str | N
     return spark.read.parquet(run_available(scored, folder, "il"))
 
 
+def stream_price_alerts(spark: SparkSession, base_dir: str, threshold: float = 0.02, folder: str | None = None) -> DataFrame:
+    """Alerts on prices that jump from one minute to the next, from the raw trade topic.
+
+    The stream goes on in ``folder`` where an earlier run of the job stopped.
+    """
+    trades = loaders.trade_messages(stream_table(spark, base_dir, "feed_messages"), AS_OF)
+    topic = alerts.stream_price_alerts(spark, trades, folder or run_dir(spark, "price-alerts"), threshold)
+    return sm.read_topic(spark, topic, alerts.ALERT_SCHEMA)
+
+
 def topic_il_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly impermanent loss of the bars that the risk fan-out publishes, read back from their topic."""
     folder = run_dir(spark, "topic-il")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.operators import usage
+from tickframe.operators import tiers, usage
 from tickframe.session import run_dir
 from tickframe.tables import read_table
 
@@ -45,6 +45,11 @@ def usage_billing_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return usage.usage_billing_daily(usage.credit_ledger(resolved_requests(spark, base_dir), "1 second"))
 
 
+def tier_what_if(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of each user's requests every subscription tier would throttle."""
+    return tiers.tier_what_if(resolved_requests(spark, base_dir), read_table(spark, base_dir, "subscription_tiers"))
+
+
 RESOLVE_ENTITLEMENTS_SQL = """
 WITH k AS (SELECT key_hash, arg_min(user_id, id) AS user_id FROM api_keys WHERE is_active GROUP BY key_hash),
 s AS (SELECT user_id, arg_max(tier_id, (tier_id, credits_remaining)) AS tier_id,

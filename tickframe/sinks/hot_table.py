@@ -26,8 +26,9 @@ def _committed(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(name.partition("=")[2]) for name in found)
 
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    done = _committed(spark, root)
+def read_latest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The table after the last batch, or as it was ``before`` a batch; None if it has no snapshot then."""
+    done = [number for number in _committed(spark, root) if before is None or number < before]
     if not done:
         return None
     return spark.read.parquet(os.path.join(root, f"batch={done[-1]}"))

@@ -36,10 +36,6 @@ def _symbol(v):
     return F.when(x.isNull(), F.lit("UNKNOWN")).otherwise(F.try_variant_get(x, "$", "string"))
 
 
-def _time_or(v, name: str, pattern: str, as_of):
-    return F.coalesce(P.parse_time(P.json_string(v, name), pattern), ts_lit(as_of))
-
-
 def _with_numbers(df: DataFrame, names) -> DataFrame:
     ok = F.lit(True)
     for n in names:
@@ -49,21 +45,26 @@ def _with_numbers(df: DataFrame, names) -> DataFrame:
 
 
 def trade_messages(messages: DataFrame, as_of, topic: str = RAW_TRADES_TOPIC) -> DataFrame:
-    """Normalized trade messages of a topic to stored trade rows (with ``msg_id``)."""
+    """Normalized trade messages of a topic to stored trade rows (with ``msg_id`` and ``parsed``).
+
+    ``parsed`` tells whether the time was read from the message rather than
+    defaulted to ``as_of``.
+    """
     m = _objects(messages, topic)
-    m = _with_numbers(m, ("price", "quantity"))
+    m = _with_numbers(m, ("price", "quantity")).withColumn("_ts", P.parse_time(P.json_string(F.col("v"), "time_exchange"), P.ISO_ANY))
     return m.select(
         "msg_id",
         _symbol(F.col("v")).alias("symbol"),
         F.col("_price.value").alias("price"),
         F.col("_quantity.value").alias("quantity"),
-        _time_or(F.col("v"), "time_exchange", P.ISO_ANY, as_of).alias("timestamp"),
+        F.coalesce(F.col("_ts"), ts_lit(as_of)).alias("timestamp"),
         P.json_integer(F.col("v"), "sequence").alias("sequence"),
+        F.col("_ts").isNotNull().alias("parsed"),
     )
 
 
 def load_trade_messages(messages: DataFrame, as_of, topic: str = RAW_TRADES_TOPIC) -> DataFrame:
-    return trade_messages(messages, as_of, topic).drop("msg_id")
+    return trade_messages(messages, as_of, topic).drop("msg_id", "parsed")
 
 
 def parse_bar_time(v):
