@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from tickframe.session import ship_package
 
 # Texts are compressed in pieces of this size, so that a dictionary counts as much at a long text's end as at its start.
-PIECE, DICTIONARY, LEVEL = 2000, 1 << 16, 3
+PIECE, DICTIONARY, LEVEL = 1000, 1 << 16, 3
+# Added to each text's length, so that a byte more or less means little in a very short one.
+LEAST = 10
 
 
 class QualityModel(NamedTuple):
-    """Two dictionaries and the weights that turn compressed sizes into a probability."""
+    """Two dictionaries, and the slope and offset that turn the difference of compressed sizes into a probability."""
 
     good: bytes
     bad: bytes
-    weights: tuple[float, float, float]
+    weights: tuple[float, float]
 
 
 def _pieces(text: str | None) -> list[bytes]:
@@ -43,15 +45,15 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary), write_content_size=False, write_dict_id=False)
 
 
-def compressed_sizes(texts: list[str | None], model: QualityModel) -> np.ndarray:
-    """A row per text: the normalised size difference, the log of the compressed share, and 1."""
+def size_differences(texts: list[str | None], model: QualityModel) -> np.ndarray:
+    """A row per text: how many bytes more of each of its bytes the good dictionary leaves than the bad one, and 1."""
     good, bad = _compressor(model.good), _compressor(model.bad)
     rows = []
     for text in texts:
         pieces = _pieces(text)
         g, b = (sum(len(c.compress(p)) for p in pieces) for c in (good, bad))
-        rows.append(((g - b) / (g + b), np.log((g + b + 10) / (sum(map(len, pieces)) + 10)), 1.0))
-    return np.array(rows).reshape(-1, 3)
+        rows.append(((g - b) / (sum(map(len, pieces)) + LEAST), 1.0))
+    return np.array(rows).reshape(-1, 2)
 
 
 def fit_quality(
@@ -73,9 +75,9 @@ def fit_quality(
     rows = rows.sort_values(["order", "text"], ignore_index=True)
     seen = rows.index % 2 == 0
     good, bad = (_dictionary(rows.text[seen & (rows.label == k)].tolist()) for k in (1, 0))
-    model = QualityModel(good, bad, (0.0, 0.0, 0.0))
+    model = QualityModel(good, bad, (0.0, 0.0))
     held = rows[~seen]
-    return model._replace(weights=_logistic(compressed_sizes(held.text.tolist(), model), held.label.to_numpy(float)))
+    return model._replace(weights=_logistic(size_differences(held.text.tolist(), model), held.label.to_numpy(float)))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
@@ -94,6 +96,6 @@ def quality_score(docs: DataFrame, model: QualityModel, text: str = "text") -> C
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(1 / (1 + np.exp(-np.clip(compressed_sizes(texts.tolist(), model) @ model.weights, -30, 30))))
+            yield pd.Series(1 / (1 + np.exp(-np.clip(size_differences(texts.tolist(), model) @ model.weights, -30, 30))))
 
     return score(F.col(text))
